@@ -73,4 +73,4 @@ def local_midnight_iso(date: Column, zone: Column) -> Column:
 
 def utc_midnight_iso(date: Column) -> Column:
     """Render the start of ``date`` in UTC, e.g. ``2009-04-30T00:00:00.000Z``."""
-    return F.concat(F.date_format(date.cast("timestamp_ntz"), "yyyy-MM-dd'T'HH:mm:ss.SSS"), F.lit("Z"))
+    return F.concat(date.cast("string"), F.lit("T00:00:00.000Z"))

@@ -250,3 +250,65 @@ def fit_series(
         yield from _fit_batches(batches, keys, values, h, horizon_col, with_values)
 
     return source.mapInArrow(run, schema)
+
+
+def _forecast_wide_batches(
+    batches: Iterator[pa.RecordBatch],
+    measures: Sequence[str],
+    horizon: int | None,
+    horizon_col: str | None,
+) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = batch.num_rows
+        if rows == 0:
+            continue
+        if horizon_col is not None:
+            horizons = batch.column(horizon_col).to_numpy(zero_copy_only=False).astype(np.int64)
+        else:
+            horizons = np.full(rows, int(horizon or 0), dtype=np.int64)
+        out = {name: batch.column(name) for name in batch.schema.names if name not in measures}
+        for m in measures:
+            arrays = batch.column(m)
+            lengths = arrays.value_lengths().to_numpy(zero_copy_only=False)
+            lengths = np.where(arrays.is_null().to_numpy(zero_copy_only=False), 0, lengths).astype(np.int64)
+            fitted: list = [None] * rows
+            for n in np.unique(lengths):
+                if n == 0:
+                    continue
+                for h in np.unique(horizons[lengths == n]):
+                    idx = np.flatnonzero((lengths == n) & (horizons == h))
+                    y = _list_to_matrix(arrays.take(pa.array(idx)), int(n))
+                    *_, status, values = fit_block(y, int(h))
+                    keep = int(n + h)
+                    for j, i in enumerate(idx):
+                        if status[j] != "incomplete":
+                            fitted[i] = values[j, :keep].tolist()
+            out[m] = pa.array(fitted, type=pa.list_(pa.float64()))
+        yield pa.RecordBatch.from_pydict(out)
+
+
+def forecast_wide(
+    packed: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    horizon: int | str,
+) -> DataFrame:
+    """Fit and forecast several series per row: one array column per measure.
+
+    ``packed`` has the key columns and one array of daily values per measure
+    (``pack_wide``). Each array is replaced by its fitted-then-forecast values
+    (length n + horizon; null for an incomplete series), so a station's four
+    series stay in one row and need no regrouping afterwards. ``horizon`` is an
+    int or the name of an int key column.
+    """
+    keys = list(keys)
+    measures = list(measures)
+    horizon_col = horizon if isinstance(horizon, str) else None
+    fields = [packed.schema[k] for k in keys] + [StructField(m, ArrayType(DoubleType())) for m in measures]
+    source = packed.select(*keys, *[F.col(m).cast("array<double>").alias(m) for m in measures])
+    h = horizon if isinstance(horizon, int) else None
+
+    def run(batches):
+        yield from _forecast_wide_batches(batches, measures, h, horizon_col)
+
+    return source.mapInArrow(run, StructType(fields))

@@ -14,13 +14,12 @@ from pyspark.sql import functions as F
 from stationcast.config import DEFAULT_HORIZON, MEASURES, WINDOW_END, WINDOW_START, run_dir
 from stationcast.functions.dates import local_midnight_iso, utc_midnight_iso
 from stationcast.functions.measures import classify_condition, round_half_up, truncate_to_int
-from stationcast.operators.arima import fit_series
+from stationcast.operators.arima import forecast_wide
 from stationcast.operators.series import (
     daily_means,
     fill_daily,
     in_window,
     pack_wide,
-    packed_to_series,
 )
 from stationcast.plans import tables
 from stationcast.sources import history
@@ -56,16 +55,11 @@ def model_values(
     fitted with ARIMA(1,0,1) and forecast ``horizon`` days (an int or the name
     of a column among ``extra``). Incomplete series give null values.
     """
-    packed = pack_wide(filled, key, MEASURES, extra)
-    series = packed_to_series(packed, key, MEASURES, extra)
-    models = fit_series(series, [key, *extra, "start", "measure"], "values", horizon)
-    per_key = models.groupBy(key, *extra, "start").agg(
-        F.max("n").alias("_n"),
-        *[F.first(F.when(F.col("measure") == m, F.col("fitted")), ignorenulls=True).alias(m) for m in MEASURES],
-    )
+    packed = pack_wide(filled, key, MEASURES, extra).withColumn("_n", F.size(MEASURES[0]))
+    fitted = forecast_wide(packed, [key, *extra, "start", "_n"], MEASURES, horizon)
     h = F.col(horizon) if isinstance(horizon, str) else F.lit(horizon)
     days = F.col("_n") + h
-    rows = per_key.where(days > 0).select(
+    rows = fitted.where(days > 0).select(
         key, *extra, "start", "_n", *MEASURES, F.explode(F.sequence(F.lit(0), days - 1)).alias("_pos")
     )
     return rows.select(
