@@ -70,16 +70,26 @@ def _grid_fit(y: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     sbb = np.zeros((1, k))
     sbd = np.zeros((s, k))
     sdd = np.zeros((s, k))
+    tmp = np.empty((s, k))
+    neg = -th
+    # In-place updates: one pass over time, no temporaries per step.
     for t in range(1, n):
-        ua = z[:, t : t + 1] - th * ua
-        ud = z[:, t - 1 : t] - th * ud
+        np.multiply(neg, ua, out=ua)
+        ua += z[:, t : t + 1]
+        np.multiply(neg, ud, out=ud)
+        ud += z[:, t - 1 : t]
         ub = 1.0 - th * ub
-        saa += ua * ua
-        sab += ua * ub
-        sad += ua * ud
+        np.multiply(ua, ua, out=tmp)
+        saa += tmp
+        np.multiply(ua, ub, out=tmp)
+        sab += tmp
+        np.multiply(ua, ud, out=tmp)
+        sad += tmp
         sbb += ub * ub
-        sbd += ub * ud
-        sdd += ud * ud
+        np.multiply(ub, ud, out=tmp)
+        sbd += tmp
+        np.multiply(ud, ud, out=tmp)
+        sdd += tmp
     det = sbb * sdd - sbd * sbd
     ok = det > 1e-12 * np.maximum(sbb * sdd, 1e-300)
     safe = np.where(ok, det, 1.0)

@@ -42,14 +42,15 @@ def row_mean_temperature(spark: SparkSession, data_dir: str) -> DataFrame:
 def ingest_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write typed readings and quarantined lines as tables; returns the readings."""
     run = run_dir(spark, "ingest_history")
-    return history.ingest(tables.lines(spark, data_dir), f"{run}/readings", f"{run}/quarantine")
+    readings, _ = history.ingest(tables.lines(spark, data_dir), f"{run}/lines")
+    return readings
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write every line that is not a reading, with its reason, to a quarantine table."""
-    path = f"{run_dir(spark, 'quarantine_bad_lines')}/quarantine"
-    history.rejected_lines(tables.lines(spark, data_dir)).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    run = run_dir(spark, "quarantine_bad_lines")
+    _, quarantine = history.ingest(tables.lines(spark, data_dir), f"{run}/lines")
+    return quarantine
 
 
 def ingest_stations(spark: SparkSession, data_dir: str) -> DataFrame:

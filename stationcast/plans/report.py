@@ -115,17 +115,17 @@ def build_report(
 def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and quarantine history lines, forecast every station and write the report.
 
-    Writes the quarantined lines and the report table under the shared folder,
-    then the report as one pipe-delimited text file without header (earlier
-    output replaced). Returns the report rows.
+    Lines are parsed once into a readings-and-quarantine table under the shared
+    folder; the report is computed from the readings, written as a table and
+    then as one pipe-delimited text file without header (earlier output
+    replaced). Returns the report rows.
     """
     run = run_dir(spark, "weather_report")
-    lines = tables.lines(spark, data_dir)
-    history.rejected_lines(lines).write.mode("overwrite").parquet(f"{run}/quarantine")
-    report = build_report(history.readings(lines), tables.coordinates(spark, data_dir))
+    readings, _ = history.ingest(tables.lines(spark, data_dir), f"{run}/lines")
+    report = build_report(readings, tables.coordinates(spark, data_dir))
     report.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{run}/report")
     table = spark.read.parquet(f"{run}/report")
-    write_delimited(table, f"{run}/report_text")
+    write_delimited(table, f"{run}/report_text", stored=True)
     return table
 
 
@@ -140,7 +140,7 @@ def export_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "export_report_text")
     report_rows(spark, data_dir).write.mode("overwrite").parquet(f"{run}/report")
     table = spark.read.parquet(f"{run}/report")
-    return write_delimited(table, f"{run}/text")
+    return write_delimited(table, f"{run}/text", stored=True)
 
 
 def compact_report_files(spark: SparkSession, data_dir: str, num_files: int = 1) -> DataFrame:

@@ -220,18 +220,29 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def ingest(lines: DataFrame, readings_path: str, quarantine_path: str) -> DataFrame:
-    """Write typed readings and the quarantined lines as Parquet tables.
+def ingest(lines: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Parse the lines once and write readings and quarantined lines as one table.
 
-    Lines are parsed once and split by reason in one pass: the parsed table is
-    written once, partitioned by whether the line is a reading.
+    The table at ``path`` is partitioned by ``kind`` (``reading`` or
+    ``rejected``), so both outputs come from a single parse of every line.
+    Returns the readings and the quarantined lines read back from it.
     """
     parsed = parse_lines(lines)
-    parsed.where(F.col("reason").isNull()).select(*READING_COLUMNS).write.mode(
-        "overwrite"
-    ).parquet(readings_path)
-    parsed.where(F.col("reason").isNotNull()).select(
+    rejected = F.col("reason").isNotNull()
+    parsed.select(
+        *READING_COLUMNS,
+        F.when(rejected, F.col("line")).alias("line"),
+        "reason",
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("reading")).alias("kind"),
+    ).write.mode("overwrite").partitionBy("kind").parquet(path)
+    return ingested_tables(lines.sparkSession, path)
+
+
+def ingested_tables(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """The readings and quarantined lines of a table written by ``ingest``."""
+    table = spark.read.parquet(path)
+    readings = table.where(F.col("kind") == "reading").select(*READING_COLUMNS)
+    quarantine = table.where(F.col("kind") == "rejected").select(
         "file_name", "line_no", "line", "landed_at", "reason"
-    ).write.mode("overwrite").parquet(quarantine_path)
-    spark = lines.sparkSession
-    return spark.read.parquet(readings_path)
+    )
+    return readings, quarantine
