@@ -82,6 +82,12 @@ def fill_daily(
     """
     if mode not in FILL_MODES:
         raise ValueError(f"mode must be one of {FILL_MODES}")
+    # Each key's days are bounded by the window, and later steps (packing,
+    # model fits) are heavy per key, so spread keys over every core rather
+    # than letting a small shuffle be coalesced into a few tasks.
+    spark = daily.sparkSession
+    spread = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    daily = daily.repartition(spread, key)
     w = Window.partitionBy(key).orderBy("date")
     running = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     cols = [F.col(key), F.col("date"), *[F.col(c) for c in extra], *[F.col(m) for m in measures]]
