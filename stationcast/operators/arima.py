@@ -183,6 +183,7 @@ def _fit_batches(
     horizon: int | None,
     horizon_col: str | None,
     with_values: bool,
+    carry: Sequence[str] = (),
 ) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         if batch.num_rows == 0:
@@ -221,6 +222,8 @@ def _fit_batches(
         for name, arr in (("c", c), ("phi", phi), ("theta", theta), ("css", css)):
             cols[name] = pa.array(np.where(incomplete, np.nan, arr), mask=incomplete)
         cols["status"] = pa.array(status.tolist(), type=pa.string())
+        for name in carry:
+            cols[name] = batch.column(name)
         if with_values:
             cols["fitted"] = pa.array(
                 [None if v is None else v.tolist() for v in out_values], type=pa.list_(pa.float64())
@@ -233,6 +236,7 @@ def fit_series(
     keys: Sequence[str],
     values: str = "values",
     horizon: int | str | None = None,
+    carry: Sequence[str] = (),
 ) -> DataFrame:
     """Fit every series row; with ``horizon`` also return its fitted-then-forecast values.
 
@@ -241,7 +245,8 @@ def fit_series(
     (an int, or the name of an int column), ``fitted`` of length n + horizon:
     one-step fitted values ``f[0] = y[0]``,
     ``f[t] = c + phi*y[t-1] + theta*e[t-1]``, then forecasts
-    ``f[t] = c + phi*f[t-1]``. Incomplete series get null values.
+    ``f[t] = c + phi*f[t-1]``. Incomplete series get null values. Columns in
+    ``carry`` (such as the input array itself) are passed through unchanged.
     """
     keys = list(keys)
     horizon_col = horizon if isinstance(horizon, str) else None
@@ -249,15 +254,17 @@ def fit_series(
     fields = [series.schema[k] for k in keys] + MODEL_FIELDS
     if with_values:
         fields.append(StructField("fitted", ArrayType(DoubleType())))
+    carry = [c for c in carry if c != values]
+    fields += [series.schema[c] for c in carry]
     schema = StructType(fields)
-    cols = [*keys, F.col(values).cast("array<double>").alias(values)]
+    cols = [*keys, F.col(values).cast("array<double>").alias(values), *carry]
     if horizon_col is not None and horizon_col not in keys:
         cols.append(F.coalesce(F.col(horizon_col).cast("int"), F.lit(0)).alias(horizon_col))
     source = series.select(*cols)
     h = horizon if isinstance(horizon, int) else None
 
     def run(batches):
-        yield from _fit_batches(batches, keys, values, h, horizon_col, with_values)
+        yield from _fit_batches(batches, keys, values, h, horizon_col, with_values, carry)
 
     return source.mapInArrow(run, schema)
 

@@ -71,6 +71,20 @@ def read_text_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
+def read_observations(spark: SparkSession, path: str, strict: bool = False) -> DataFrame:
+    """Typed readings from history files in their delivered text form.
+
+    Lines that are not readings are dropped; with ``strict`` the presence of any
+    such line raises instead (one extra pass counting them).
+    """
+    lines = read_text_files(spark, path)
+    if strict:
+        bad = rejected_lines(lines).limit(1).collect()
+        if bad:
+            raise ValueError(f"history line is not a reading ({bad[0]['reason']}): {bad[0]['line']!r}")
+    return readings(lines)
+
+
 def _split(lines: DataFrame) -> DataFrame:
     body = strip_trailing_cr(F.col("line"))
     staged = lines.select(*LINE_COLUMNS, body.alias("_body"))

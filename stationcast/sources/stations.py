@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stationcast.functions.text import parse_measure
@@ -10,6 +10,19 @@ from stationcast.functions.text import parse_measure
 STATION_COLUMNS = ("iata", "station", "longitude", "latitude", "country", "altitude_m")
 
 
+def read_stations(spark: SparkSession, path: str) -> DataFrame:
+    """The station dimension from tab-separated text without header or quoting.
+
+    Fields: iata, station (display name), longitude, latitude, country and an
+    optional altitude; absent fields are null.
+    """
+    raw = spark.read.text(path).select(F.split("value", "\t", -1).alias("_f"))
+    names = ["iata", "station", "longitude", "latitude", "country", "altitude"]
+    return raw.where(F.trim(F.array_join("_f", "")) != "").select(
+        *[F.get(F.col("_f"), i).alias(n) for i, n in enumerate(names)]
+    )
+
+
 def parse_stations(stations: DataFrame) -> DataFrame:
     """One typed row per listing; coordinates and altitude parsed like measures.
 

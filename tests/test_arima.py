@@ -92,3 +92,27 @@ def test_fit_series_on_spark(spark):
     assert got["C"].status == "mean" and got["C"].fitted[-1] == 4.0
     local = fit_block(np.array([y]), 5)
     assert got["A"].c == pytest.approx(local[0][0]) and got["A"].theta == pytest.approx(local[2][0])
+
+
+def test_residuals_sum_to_css(spark, data_root):
+    from stationcast.plans import forecast
+
+    data_dir = f"{data_root}/sf0.001"
+    res = forecast.arima_residuals(spark, data_dir)
+    sums = res.groupBy("station", "measure").agg(F.sum(F.col("residual") * F.col("residual")).alias("ss"), F.count("*").alias("n"))
+    models = forecast.fit_arima(spark, data_dir).where(F.col("status") != "incomplete")
+    joined = sums.join(models, ["station", "measure"]).collect()
+    assert joined and len(joined) == models.count()
+    for r in joined:
+        assert r.n == 731
+        assert r.ss == pytest.approx(r.css, rel=1e-9, abs=1e-9)
+    first = res.where(F.col("date") == "2009-04-30").where(F.col("residual") != 0).count()
+    assert first == 0
+
+
+def test_backtest_scores_held_out_days(spark, data_root):
+    from stationcast.plans import forecast
+
+    out = forecast.forecast_backtest(spark, f"{data_root}/sf0.001").collect()
+    assert out and all(1 <= r.n_compared <= 61 and r.rmse >= r.mae >= 0 for r in out)
+    assert {r.status for r in out} <= {"ok", "mean"}

@@ -89,3 +89,25 @@ def test_station_locations_need_one_pair(spark):
     conflicts = {r.iata: r for r in stations.listing_conflicts(stations.parse_stations(raw)).collect()}
     assert conflicts["AAA"].n_versions == 2 and conflicts["AAA"].conflicting
     assert conflicts["BBB"].n_listings == 2
+
+
+def test_text_files_round_trip(spark, scratch):
+    import os
+
+    import pytest
+
+    hist = os.path.join(scratch, "history")
+    os.makedirs(hist)
+    with open(os.path.join(hist, "a.tsv"), "w") as fh:
+        fh.write("2009\t4\t30\tAAA\t0\t81\t18\t10\t1013.2\n2009\t4\t31\tAAA\t0\t81\t18\t10\t1013.2\n")
+    got = history.read_observations(spark, hist).collect()
+    assert [(r.date, r.station, r.temp) for r in got] == [(dt.date(2009, 4, 30), "AAA", 14.0)]
+    with pytest.raises(ValueError):
+        history.read_observations(spark, hist, strict=True)
+    st = os.path.join(scratch, "stations.tsv")
+    with open(st, "w") as fh:
+        # Invented listings for the test.
+        fh.write("AAA\tAlpha Point\t170.5\t-40.5\tNowhere\nBBB\tBeta Hill\t-\t-41\tNowhere\t12\n")
+    rows = {r.iata: r for r in stations.parse_stations(stations.read_stations(spark, st)).collect()}
+    assert (rows["AAA"].longitude, rows["AAA"].altitude_m) == (170.5, None)
+    assert (rows["BBB"].longitude, rows["BBB"].latitude, rows["BBB"].altitude_m) == (None, -41.0, 12.0)
