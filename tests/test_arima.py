@@ -116,3 +116,72 @@ def test_backtest_scores_held_out_days(spark, data_root):
     out = forecast.forecast_backtest(spark, f"{data_root}/sf0.001").collect()
     assert out and all(1 <= r.n_compared <= 61 and r.rmse >= r.mae >= 0 for r in out)
     assert {r.status for r in out} <= {"ok", "mean"}
+
+
+def test_real_series_match_brute_force(spark, data_root):
+    from stationcast.plans import climate, forecast
+
+    data_dir = f"{data_root}/sf0.001"
+    packed = {(r.station, r.measure): r.values for r in climate.pack_series_arrays(spark, data_dir).collect()}
+    models = {(r.station, r.measure): r for r in forecast.fit_arima(spark, data_dir).collect()}
+    checked = 0
+    for key in sorted(packed)[:6]:
+        values = packed[key]
+        if any(v is None for v in values):
+            assert models[key].status == "incomplete"
+            continue
+        y = np.array(values, dtype=float)
+        if models[key].status != "ok":
+            continue
+        bc, bp, bt, bs = brute_force(y)
+        m = models[key]
+        assert m.theta == pytest.approx(bt)
+        assert m.c == pytest.approx(bc, rel=1e-7, abs=1e-9)
+        assert m.phi == pytest.approx(bp, rel=1e-7, abs=1e-9)
+        assert m.css == pytest.approx(bs, rel=1e-9)
+        checked += 1
+    assert checked >= 2
+
+
+def test_report_rows_recomputed_in_python(spark, data_root):
+    import datetime as dt
+    import math as pymath
+
+    from stationcast.plans import climate, report, tables
+
+    data_dir = f"{data_root}/sf0.001"
+    packed = climate.pack_series_arrays(spark, data_dir).collect()
+    station = sorted({r.station for r in packed})[0]
+    series = {r.measure: r.values for r in packed if r.station == station}
+    fitted = {}
+    for m, values in series.items():
+        y = np.array([np.nan if v is None else v for v in values], dtype=float)
+        *_, status, vals = fit_block(y[None, :], 731)
+        fitted[m] = None if status[0] == "incomplete" else vals[0]
+    coords = {r.station: r for r in tables.coordinates(spark, data_dir).collect()}.get(station)
+    rows = {r.local_date: r for r in report.report_rows(spark, data_dir).where(F.col("station") == station).collect()}
+    assert len(rows) == 1462
+
+    def half_up(x):
+        return None if x is None else pymath.floor(x * 100 + 0.5) / 100
+
+    for i in range(0, 1462, 97):
+        day = dt.date(2009, 4, 30) + dt.timedelta(days=i)
+        got = rows[f"{day.isoformat()}T00:00:00.000Z"]
+        v = {m: (None if fitted[m] is None else float(fitted[m][i])) for m in series}
+        rain, temp, pressure = v["rain"], v["temp"], v["pressure"]
+        if rain is not None and temp is not None and rain > 20 and temp > 0:
+            label = "Rain"
+        elif rain is not None and temp is not None and rain > 20 and temp <= 0:
+            label = "Snow"
+        elif rain is not None and pressure is not None and rain <= 20 and pressure > 1000:
+            label = "Mostly Sunny"
+        elif rain is not None and pressure is not None and rain == 0 and pressure <= 1000:
+            label = "Overcast"
+        else:
+            label = "Sunny"
+        assert got.condition == label
+        assert got.temperature == pytest.approx(half_up(temp))
+        assert got.pressure == pytest.approx(half_up(pressure))
+        assert got.humidity == (None if v["humidity"] is None else int(v["humidity"]))
+        assert (got.latitude, got.longitude) == ((coords.latitude, coords.longitude) if coords else (None, None))
