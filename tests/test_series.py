@@ -83,3 +83,61 @@ def test_number_rows_is_dense_per_station(spark, data_root):
     numbered = profiling.number_rows(spark, f"{data_root}/odd")
     stats = numbered.groupBy("station").agg(F.count("*").alias("n"), F.min("pos").alias("lo"), F.max("pos").alias("hi"), F.countDistinct("pos").alias("d"))
     assert stats.where((F.col("lo") != 0) | (F.col("hi") != F.col("n") - 1) | (F.col("d") != F.col("n"))).count() == 0
+
+
+def reference_fill(values, mode):
+    """Linear fill by numpy's interp between known points; edges per mode."""
+    import numpy as np
+
+    t = np.arange(len(values))
+    known = [i for i, v in enumerate(values) if v is not None]
+    if not known:
+        return [None] * len(values)
+    if mode is None:
+        return list(values)
+    xs = np.array(known)
+    ys = np.array([values[i] for i in known], dtype=float)
+    out = []
+    for i in t:
+        if values[i] is not None:
+            out.append(values[i])
+        elif xs[0] < i < xs[-1]:
+            j = np.searchsorted(xs, i)
+            t0, t1, v0, v1 = xs[j - 1], xs[j], ys[j - 1], ys[j]
+            out.append(v0 + (v1 - v0) * (i - t0) / (t1 - t0))
+        elif mode == "nearest":
+            out.append(float(ys[0]) if i < xs[0] else float(ys[-1]))
+        else:
+            out.append(None)
+    return out
+
+
+def test_fill_matches_reference_on_random_series(spark):
+    import random
+
+    import pytest
+
+    rng = random.Random(11)
+    days = 30
+    truth = {}
+    rows = []
+    for k in range(300):
+        station = f"S{k:03d}"
+        # Reading days; on some of them the measure itself is missing.
+        reading_days = sorted(rng.sample(range(days), rng.randint(1, 8)))
+        vals = [None] * days
+        for d in reading_days:
+            v = None if rng.random() < 0.25 else float(rng.randint(-50, 50))
+            vals[d] = v
+            rows.append((station, day(d), v, v, v, v))
+        truth[station] = vals
+    df = spark.createDataFrame(rows, "station string, date date, pressure double, humidity double, temp double, rain double")
+    for mode in (None, "linear", "nearest"):
+        got = {}
+        for r in fill_daily(df, day(0), day(days - 1), mode).collect():
+            got.setdefault(r.station, [None] * days)[(r.date - D0).days] = r.pressure
+        assert set(got) == set(truth)
+        for station, vals in truth.items():
+            want = reference_fill(vals, mode)
+            for a, b in zip(got[station], want):
+                assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12)
