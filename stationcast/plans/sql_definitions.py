@@ -380,3 +380,71 @@ DEFINITIONS = {
     "temperature_anomalies": TEMPERATURE_ANOMALIES_SQL,
     "request_calendars": REQUEST_CALENDARS_SQL,
 }
+
+ENRICH_STATIONS_SQL = f"""
+WITH {PARSED_LINES_CTE},
+typed AS ({INGEST_STATIONS_SQL}),
+loc AS (
+  SELECT iata,
+         CASE WHEN count(DISTINCT (longitude, latitude, altitude_m)) = 1 THEN any_value(longitude) END AS longitude,
+         CASE WHEN count(DISTINCT (longitude, latitude, altitude_m)) = 1 THEN any_value(latitude) END AS latitude,
+         CASE WHEN count(DISTINCT (longitude, latitude, altitude_m)) = 1 THEN any_value(altitude_m) END AS altitude_m
+  FROM typed GROUP BY iata
+)
+SELECT r.file_name, r.line_no, r.station, r.date, loc.longitude, loc.latitude, loc.altitude_m
+FROM readings r LEFT JOIN loc ON loc.iata = r.station
+"""
+
+NUMBER_ROWS_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT station,
+       row_number() OVER (PARTITION BY station ORDER BY date, file_name, landed_at, line_no, body) - 1 AS pos,
+       date, file_name, line_no, landed_at
+FROM readings
+"""
+
+REDELIVERED_FILES_SQL = """
+WITH files AS (
+  SELECT file_name, count(DISTINCT landed_at) AS deliveries, min(landed_at) AS first_landed,
+         max(landed_at) AS last_landed
+  FROM obs_lines GROUP BY file_name HAVING count(DISTINCT landed_at) >= 2
+),
+per_line AS (
+  SELECT l.file_name, l.line_no,
+         list_sort(list_distinct(list(l.line) FILTER (WHERE l.landed_at = f.first_landed))) AS a,
+         list_sort(list_distinct(list(l.line) FILTER (WHERE l.landed_at = f.last_landed))) AS b
+  FROM obs_lines l JOIN files f USING (file_name)
+  WHERE l.landed_at = f.first_landed OR l.landed_at = f.last_landed
+  GROUP BY l.file_name, l.line_no
+)
+SELECT f.file_name, f.deliveries, f.first_landed, f.last_landed,
+       count(*) FILTER (WHERE coalesce(p.a, []) <> coalesce(p.b, [])) AS changed_lines
+FROM files f LEFT JOIN per_line p USING (file_name)
+GROUP BY f.file_name, f.deliveries, f.first_landed, f.last_landed
+"""
+
+VALIDATE_FORECAST_REQUESTS_SQL = f"""
+WITH {PARSED_LINES_CTE},
+r AS (
+  SELECT DISTINCT request_id, station, history_from, history_to,
+         CAST(coalesce(horizon_days, 731) AS INTEGER) AS horizon, coalesce(zone, 'UTC') AS zone_used
+  FROM forecast_requests
+)
+SELECT request_id, station, horizon, zone_used,
+       CASE WHEN zone_used NOT IN (SELECT name FROM pg_timezone_names()) OR zone_used IN ('ROC', 'Factory', 'localtime')
+              THEN 'bad_zone'
+            WHEN history_from IS NULL OR history_to IS NULL OR history_to + horizon < history_from THEN 'empty_range'
+            WHEN NOT EXISTS (SELECT 1 FROM readings x WHERE x.station = r.station
+                             AND x.date BETWEEN r.history_from AND r.history_to) THEN 'no_history'
+       END AS problem
+FROM r
+"""
+
+DEFINITIONS.update(
+    {
+        "enrich_stations": ENRICH_STATIONS_SQL,
+        "number_rows": NUMBER_ROWS_SQL,
+        "redelivered_files": REDELIVERED_FILES_SQL,
+        "validate_forecast_requests": VALIDATE_FORECAST_REQUESTS_SQL,
+    }
+)
