@@ -448,3 +448,92 @@ DEFINITIONS.update(
         "validate_forecast_requests": VALIDATE_FORECAST_REQUESTS_SQL,
     }
 )
+
+# Codes whose listings give exactly one (longitude, latitude) pair, both present.
+_VALID_LOCATIONS_CTE = f"""
+typed_stations AS ({INGEST_STATIONS_SQL}),
+valid AS (
+  SELECT iata AS station, any_value(longitude) AS longitude, any_value(latitude) AS latitude
+  FROM typed_stations GROUP BY iata
+  HAVING count(DISTINCT (longitude, latitude)) = 1
+     AND count(*) FILTER (WHERE longitude IS NULL OR latitude IS NULL) = 0
+)
+"""
+
+_HAVERSINE = """
+  2 * 6371.0088 * asin(sqrt(least(greatest(
+    pow(sin(radians({la2} - {la1}) / 2), 2)
+    + cos(radians({la1})) * cos(radians({la2})) * pow(sin(radians({lo2} - {lo1}) / 2), 2), 0), 1)))
+"""
+
+NEAREST_STATION_NEIGHBORS_SQL = f"""
+WITH {_VALID_LOCATIONS_CTE},
+pairs AS (
+  SELECT a.station, b.station AS neighbor,
+         {_HAVERSINE.format(la1="a.latitude", lo1="a.longitude", la2="b.latitude", lo2="b.longitude")} AS distance_km
+  FROM valid a JOIN valid b ON a.station <> b.station
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY station ORDER BY distance_km, neighbor) AS rank FROM pairs
+)
+SELECT station, CAST(rank AS INTEGER) AS rank, neighbor, distance_km FROM ranked WHERE rank <= 5
+"""
+
+_IDW_CTE = f"""
+{_WINDOW_CTE},
+{_VALID_LOCATIONS_CTE},
+sources AS (SELECT v.* FROM valid v WHERE v.station IN (SELECT station FROM win)),
+targets AS (SELECT v.* FROM valid v WHERE v.station NOT IN (SELECT station FROM win)),
+source_values AS (
+  SELECT n.station, n.measure, n.date, n.value FROM nearest n WHERE n.station IN (SELECT station FROM sources)
+)
+"""
+
+
+def _idw_sql(targets: str, exclude_self: bool) -> str:
+    distance = _HAVERSINE.format(la1="t.latitude", lo1="t.longitude", la2="s.latitude", lo2="s.longitude")
+    skip = "AND t.station <> s.station" if exclude_self else ""
+    return f"""
+WITH {_IDW_CTE},
+weights AS (
+  SELECT t.station AS target, s.station AS source, {distance} AS d
+  FROM {targets} t JOIN sources s ON TRUE {skip}
+),
+terms AS (
+  SELECT w.target, v.measure, v.date, w.d, v.value
+  FROM weights w JOIN source_values v ON v.station = w.source
+  WHERE v.value IS NOT NULL
+),
+sums AS (
+  SELECT target, measure, date,
+         sum(value) FILTER (WHERE d = 0) AS znum, count(*) FILTER (WHERE d = 0) AS zcnt,
+         sum(value / (d * d)) FILTER (WHERE d > 0) AS num, sum(1 / (d * d)) FILTER (WHERE d > 0) AS den
+  FROM terms GROUP BY target, measure, date
+),
+target_grid AS (
+  SELECT t.station AS target, m.measure, d.date FROM {targets} t, measures m, days d
+)
+SELECT g.target AS station, g.measure, g.date,
+       CASE WHEN s.zcnt > 0 THEN s.znum / s.zcnt WHEN s.den > 0 THEN s.num / s.den END AS value
+FROM target_grid g LEFT JOIN sums s ON s.target = g.target AND s.measure = g.measure AND s.date = g.date
+"""
+
+
+INTERPOLATE_IDW_SQL = _idw_sql("targets", exclude_self=False)
+
+IDW_LEAVE_ONE_OUT_SQL = f"""
+WITH predicted AS ({_idw_sql("sources", exclude_self=True)}),
+{_WINDOW_CTE.lstrip()}
+SELECT p.station, p.measure, count(*) AS n_days, avg(abs(p.value - n.value)) AS mae
+FROM predicted p JOIN nearest n ON n.station = p.station AND n.measure = p.measure AND n.date = p.date
+WHERE p.value IS NOT NULL AND n.value IS NOT NULL
+GROUP BY p.station, p.measure
+"""
+
+DEFINITIONS.update(
+    {
+        "nearest_station_neighbors": NEAREST_STATION_NEIGHBORS_SQL,
+        "interpolate_idw": INTERPOLATE_IDW_SQL,
+        "idw_leave_one_out": IDW_LEAVE_ONE_OUT_SQL,
+    }
+)
