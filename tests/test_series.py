@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from stationcast.operators.series import daily_means, fill_daily, gap_runs, number_rows, pack_wide, packed_to_series, explode_series, to_long
+from stationcast.operators.series import daily_means, explode_series, fill_daily, gap_runs, to_long
 from stationcast.plans import climate
 
 D0 = dt.date(2020, 1, 1)
