@@ -171,6 +171,19 @@ def fit_block(y: np.ndarray, horizon: int):
     return c, phi, theta, css, status, values
 
 
+def _matrix_to_lists(rows: int, values: dict[int, np.ndarray]) -> pa.Array:
+    """An Arrow list<double> column: row i holds ``values[i]``, missing rows are null."""
+    lengths = np.zeros(rows, dtype=np.int32)
+    for i, v in values.items():
+        lengths[i] = v.size
+    offsets = np.zeros(rows + 1, dtype=np.int32)
+    np.cumsum(lengths, out=offsets[1:])
+    flat = np.concatenate([values[i] for i in sorted(values)]) if values else np.zeros(0)
+    missing = np.ones(rows, dtype=bool)
+    missing[list(values)] = False
+    return pa.ListArray.from_arrays(pa.array(offsets), pa.array(flat, type=pa.float64()), mask=pa.array(missing))
+
+
 def _list_to_matrix(col: pa.ListArray, n: int) -> np.ndarray:
     flat = col.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False)
     return flat.reshape(len(col), n)
@@ -201,7 +214,7 @@ def _fit_batches(
         theta = np.full(rows, np.nan)
         css = np.full(rows, np.nan)
         status = np.full(rows, "incomplete", dtype=object)
-        out_values: list = [None] * rows
+        out_values: dict[int, np.ndarray] = {}
         for n in np.unique(lengths):
             for h in np.unique(horizons[lengths == n]):
                 idx = np.flatnonzero((lengths == n) & (horizons == h))
@@ -215,7 +228,7 @@ def _fit_batches(
                     keep = int(n + h)
                     for j, i in enumerate(idx):
                         if bst[j] != "incomplete":
-                            out_values[i] = bv[j, :keep]
+                            out_values[int(i)] = bv[j, :keep]
         incomplete = status == "incomplete"
         cols = {k: batch.column(k) for k in keys}
         cols["n"] = pa.array(lengths.astype(np.int32))
@@ -225,9 +238,7 @@ def _fit_batches(
         for name in carry:
             cols[name] = batch.column(name)
         if with_values:
-            cols["fitted"] = pa.array(
-                [None if v is None else v.tolist() for v in out_values], type=pa.list_(pa.float64())
-            )
+            cols["fitted"] = _matrix_to_lists(rows, out_values)
         yield pa.RecordBatch.from_pydict(cols)
 
 
@@ -288,7 +299,7 @@ def _forecast_wide_batches(
             arrays = batch.column(m)
             lengths = arrays.value_lengths().to_numpy(zero_copy_only=False)
             lengths = np.where(arrays.is_null().to_numpy(zero_copy_only=False), 0, lengths).astype(np.int64)
-            fitted: list = [None] * rows
+            fitted: dict[int, np.ndarray] = {}
             for n in np.unique(lengths):
                 if n == 0:
                     continue
@@ -299,8 +310,8 @@ def _forecast_wide_batches(
                     keep = int(n + h)
                     for j, i in enumerate(idx):
                         if status[j] != "incomplete":
-                            fitted[i] = values[j, :keep].tolist()
-            out[m] = pa.array(fitted, type=pa.list_(pa.float64()))
+                            fitted[int(i)] = values[j, :keep]
+            out[m] = _matrix_to_lists(rows, fitted)
         yield pa.RecordBatch.from_pydict(out)
 
 

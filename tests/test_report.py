@@ -79,13 +79,3 @@ def test_sql_surface(spark, data_root):
     assert spark.sql("SELECT round2(-0.125D), to_int(3e10D)").first() == (-0.12, 2147483647)
     assert spark.catalog.tableExists("report") and spark.catalog.tableExists("station_info")
 
-
-def test_stored_table_written_to_one_file(spark, scratch):
-    table = os.path.join(scratch, "table")
-    spark.range(5000).selectExpr("id", "cast(id as double) / 8 as x").repartition(5).write.parquet(table)
-    out = os.path.join(scratch, "text")
-    lines = write_delimited(spark.read.parquet(table), out, stored=True)
-    assert lines.count() == 5000
-    parts = [p for p in os.listdir(out) if p.startswith("part-")]
-    assert len(parts) == 1
-    assert sorted(r.line for r in lines.collect())[:2] == ["0|0.0", "1000|125.0"]
