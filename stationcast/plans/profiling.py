@@ -142,3 +142,32 @@ def approx_distinct_station_days(spark: SparkSession, data_dir: str) -> DataFram
     r = tables.readings(spark, data_dir)
     key = F.xxhash64("station", "date")
     return r.agg(F.approx_count_distinct(key, rsd=0.01).cast("bigint").alias("n_station_days"))
+
+
+def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and month with a reading: how many days report, and fully.
+
+    days_in_month counts calendar days; days_reported those with a reading;
+    days_complete those whose four daily means are all present. The shares
+    divide by the days in the month, to judge which series to trust before
+    fitting them.
+    """
+    daily = tables.readings(spark, data_dir).groupBy("station", "date").agg(
+        *[F.count(m).alias(m) for m in ("pressure", "humidity", "temp", "rain")]
+    )
+    complete = (F.col("pressure") > 0) & (F.col("humidity") > 0) & (F.col("temp") > 0) & (F.col("rain") > 0)
+    month = F.trunc("date", "month")
+    out = daily.groupBy("station", month.alias("month")).agg(
+        F.count(F.lit(1)).alias("days_reported"),
+        F.count(F.when(complete, F.lit(1))).alias("days_complete"),
+    )
+    days = F.dayofmonth(F.last_day("month"))
+    return out.select(
+        "station",
+        "month",
+        days.alias("days_in_month"),
+        "days_reported",
+        "days_complete",
+        (F.col("days_reported") / days).alias("reported_share"),
+        (F.col("days_complete") / days).alias("complete_share"),
+    )

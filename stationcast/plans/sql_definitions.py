@@ -537,3 +537,23 @@ DEFINITIONS.update(
         "idw_leave_one_out": IDW_LEAVE_ONE_OUT_SQL,
     }
 )
+
+STATION_DAY_COMPLETENESS_SQL = f"""
+WITH {PARSED_LINES_CTE},
+daily AS (
+  SELECT station, date,
+         count(pressure) > 0 AND count(humidity) > 0 AND count(temp) > 0 AND count(rain) > 0 AS complete
+  FROM readings GROUP BY station, date
+),
+monthly AS (
+  SELECT station, date_trunc('month', date)::DATE AS month, count(*) AS days_reported,
+         count(*) FILTER (WHERE complete) AS days_complete
+  FROM daily GROUP BY station, date_trunc('month', date)
+)
+SELECT station, month, CAST(day(last_day(month)) AS INTEGER) AS days_in_month, days_reported, days_complete,
+       days_reported / day(last_day(month)) AS reported_share,
+       days_complete / day(last_day(month)) AS complete_share
+FROM monthly
+"""
+
+DEFINITIONS["station_day_completeness"] = STATION_DAY_COMPLETENESS_SQL
