@@ -1,5 +1,7 @@
 """ARIMA(1,0,1): forecast recursion, model recovery and a brute-force grid search."""
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -185,3 +187,18 @@ def test_report_rows_recomputed_in_python(spark, data_root):
         assert got.pressure == pytest.approx(half_up(pressure))
         assert got.humidity == (None if v["humidity"] is None else int(v["humidity"]))
         assert (got.latitude, got.longitude) == ((coords.latitude, coords.longitude) if coords else (None, None))
+
+
+def test_forecast_intervals_match_psi_weights(spark, data_root):
+    from stationcast.plans import forecast
+
+    data_dir = f"{data_root}/sf0.001"
+    bands = forecast.forecast_intervals(spark, data_dir, horizon=40)
+    models = {(r.station, r.measure): r for r in forecast.fit_arima(spark, data_dir).collect()}
+    rows = bands.collect()
+    assert rows and all(r.lower <= r.forecast <= r.upper for r in rows)
+    for r in rows[:: max(1, len(rows) // 50)]:
+        m = models[(r.station, r.measure)]
+        psi = [1.0] + [(m.phi + m.theta) * m.phi ** (j - 1) for j in range(1, r.steps_ahead)]
+        sd = math.sqrt(m.css / (m.n - 1) * sum(p * p for p in psi))
+        assert r.upper - r.forecast == pytest.approx(1.96 * sd, rel=1e-9, abs=1e-12)
