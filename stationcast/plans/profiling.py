@@ -149,7 +149,7 @@ def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
 
     days_in_month counts calendar days; days_reported those with a reading;
     days_complete those whose four daily means are all present. The shares
-    divide by the days in the month, to judge which series to trust before
+    divide by the days in the month, to decide which series to trust before
     fitting them.
     """
     daily = tables.readings(spark, data_dir).groupBy("station", "date").agg(

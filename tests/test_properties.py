@@ -1,4 +1,4 @@
-"""Property tests: column functions against plain-Python references on generated values."""
+"""Property tests: column functions against plain-Python versions on generated values."""
 
 import math
 import re
