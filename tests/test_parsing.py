@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.sources import history, stations
 
+# An invented history line; the tests below corrupt it on purpose.
 BASE = ["2009", "4", "30", "AAA", "0", "81", "18", "10", "1013.2"]
 
 
@@ -49,6 +50,7 @@ def test_dirty_history_cases(spark):
 
 
 def test_reject_reasons_in_order(spark):
+    # Made-up rejected lines: blank, short, header, impossible date, no station, junk.
     lines = ["", "  \t ", "2009\t4", "year\tmonth\tday\tstation", "2009\t2\t30\tAAA", "2009\t4\t30\t", "﻿junk" * 100]
     got = {r.line_no: r.reason for r in history.rejected_lines(lines_df(spark, lines)).collect()}
     assert got == {1: "blank", 2: "blank", 3: "short", 4: "bad_date", 5: "bad_date", 6: "no_station", 7: "short"}
@@ -72,6 +74,7 @@ def test_no_non_finite_values(spark, data_root):
 
 
 def test_station_locations_need_one_pair(spark):
+    # Invented listings, some repeated or with moved coordinates on purpose.
     rows = [
         ("AAA", "A", "170.5", "-40.5", "X", ""),
         ("AAA", "A", "170.5", "-40.5", "X ", "12"),
@@ -99,6 +102,7 @@ def test_text_files_round_trip(spark, scratch):
     hist = os.path.join(scratch, "history")
     os.makedirs(hist)
     with open(os.path.join(hist, "a.tsv"), "w") as fh:
+        # Invented history lines; the second has an impossible date on purpose.
         fh.write("2009\t4\t30\tAAA\t0\t81\t18\t10\t1013.2\n2009\t4\t31\tAAA\t0\t81\t18\t10\t1013.2\n")
     got = history.read_observations(spark, hist).collect()
     assert [(r.date, r.station, r.temp) for r in got] == [(dt.date(2009, 4, 30), "AAA", 14.0)]

@@ -31,6 +31,7 @@ def test_report_does_not_depend_on_partitioning(spark, data_root):
 
 
 def test_delimited_text_single_file_and_nulls(spark, scratch):
+    # Invented report rows, the second for a station without coordinates.
     df = spark.createDataFrame(
         [("AAA", -40.5, 172.25, "2009-04-30T00:00:00.000+12:00", "Mostly Sunny", 14.0, 1013.2, 81), ("ZZZ", None, None, "x", "Rain", 9.35, 996.0, None)],
         "station string, latitude double, longitude double, local_date string, condition string, temperature double, pressure double, humidity int",
