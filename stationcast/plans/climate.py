@@ -170,3 +170,17 @@ def approx_measure_quantiles(spark: SparkSession, data_dir: str, accuracy: int =
         F.col("_q")[1].alias("p50"),
         F.col("_q")[2].alias("p90"),
     )
+
+
+def seasonal_daily_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per station and calendar day (MM-dd): the mean of each measure over all years.
+
+    Built from daily means of every reading, any date; ``n_years`` counts the
+    years that reported that calendar day. The normal is what temperature or
+    rain anomalies of a day are measured against.
+    """
+    daily = daily_means(tables.readings(spark, data_dir))
+    return daily.groupBy("station", F.date_format("date", "MM-dd").alias("month_day")).agg(
+        F.countDistinct(F.year("date")).alias("n_years"),
+        *[F.avg(m).alias(m) for m in MEASURES],
+    )

@@ -557,3 +557,16 @@ FROM monthly
 """
 
 DEFINITIONS["station_day_completeness"] = STATION_DAY_COMPLETENESS_SQL
+
+SEASONAL_DAILY_NORMALS_SQL = f"""
+WITH {PARSED_LINES_CTE},
+daily AS (
+  SELECT station, date, avg(pressure) AS pressure, avg(humidity) AS humidity, avg(temp) AS temp, avg(rain) AS rain
+  FROM readings GROUP BY station, date
+)
+SELECT station, strftime(date, '%m-%d') AS month_day, count(DISTINCT year(date)) AS n_years,
+       avg(pressure) AS pressure, avg(humidity) AS humidity, avg(temp) AS temp, avg(rain) AS rain
+FROM daily GROUP BY station, strftime(date, '%m-%d')
+"""
+
+DEFINITIONS["seasonal_daily_normals"] = SEASONAL_DAILY_NORMALS_SQL

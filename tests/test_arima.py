@@ -202,3 +202,14 @@ def test_forecast_intervals_match_psi_weights(spark, data_root):
         psi = [1.0] + [(m.phi + m.theta) * m.phi ** (j - 1) for j in range(1, r.steps_ahead)]
         sd = math.sqrt(m.css / (m.n - 1) * sum(p * p for p in psi))
         assert r.upper - r.forecast == pytest.approx(1.96 * sd, rel=1e-9, abs=1e-12)
+
+
+def test_backtest_bands_add_up(spark, data_root):
+    from stationcast.plans import forecast
+
+    data_dir = f"{data_root}/sf0.001"
+    bands = forecast.backtest_by_horizon(spark, data_dir).collect()
+    per_series = forecast.forecast_backtest(spark, data_dir).collect()
+    assert {r.days_ahead for r in bands} <= {"01-07", "08-30", "31+"}
+    for m in {r.measure for r in per_series}:
+        assert sum(r.n_compared for r in bands if r.measure == m) == sum(r.n_compared for r in per_series if r.measure == m)
