@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stationcast.config import table_path
+from stationcast.config import run_dir, table_path
 from stationcast.sources import history, stations
 
 
@@ -19,6 +19,16 @@ def readings(spark: SparkSession, data_dir: str) -> DataFrame:
     return history.readings(lines(spark, data_dir))
 
 
+def stored_readings(spark: SparkSession, data_dir: str, job: str) -> DataFrame:
+    """Readings parsed once into a table of this run (with the quarantine beside it).
+
+    For jobs that use the readings in several branches: each branch scans the
+    stored table instead of parsing every line again.
+    """
+    readings_df, _ = history.ingest(lines(spark, data_dir), f"{run_dir(spark, job)}/lines")
+    return readings_df
+
+
 def raw_stations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The station dimension as landed text."""
     return spark.read.parquet(table_path(data_dir, "stations"))
