@@ -71,3 +71,24 @@ def classify_condition(
         .when((rain == 0) & (pressure <= high_pressure), F.lit("Overcast"))
         .otherwise(F.lit("Sunny"))
     )
+
+
+def ordered_mean_parts(c: Column, name: str, order: list[str]) -> list[Column]:
+    """Aggregates for ``ordered_mean``: the group's non-null values with their order keys.
+
+    Meant for small groups, such as the readings of one station-day.
+    """
+    item = F.struct(*[F.col(k) for k in order], c.alias("v"))
+    return [F.array_sort(F.collect_list(F.when(c.isNotNull(), item))).alias(f"_{name}_vals")]
+
+
+def ordered_mean(name: str) -> Column:
+    """The mean of a group's non-null values from ``ordered_mean_parts``.
+
+    Values are added one after another in the order of their keys, so the
+    result is the same for any partitioning or arrival of the rows; null when
+    there are no values.
+    """
+    vals = F.col(f"_{name}_vals")
+    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x["v"])
+    return F.when(F.size(vals) > 0, total / F.size(vals))

@@ -570,3 +570,98 @@ FROM daily GROUP BY station, strftime(date, '%m-%d')
 """
 
 DEFINITIONS["seasonal_daily_normals"] = SEASONAL_DAILY_NORMALS_SQL
+
+_DAILY_MEANS_SELECT = """
+SELECT station, date, avg(pressure) AS pressure, avg(humidity) AS humidity, avg(temp) AS temp,
+       avg(rain) AS rain, count(*) AS n_readings
+"""
+
+STREAM_HISTORY_INGEST_SQL = INGEST_HISTORY_SQL
+
+STREAM_DAILY_MEANS_SQL = f"""
+WITH {PARSED_LINES_CTE}
+{_DAILY_MEANS_SELECT}
+FROM readings GROUP BY station, date
+"""
+
+STREAM_CONDITION_ALERTS_SQL = f"""
+WITH daily AS ({STREAM_DAILY_MEANS_SQL})
+SELECT station, date, CASE WHEN temp > 0 THEN 'Rain' ELSE 'Snow' END AS condition, rain, temp
+FROM daily WHERE rain > 20 AND temp IS NOT NULL
+"""
+
+STREAM_LATE_LINES_SQL = f"""
+WITH {PARSED_LINES_CTE}
+SELECT file_name, line_no, station, date, landed_at,
+       CAST(CAST(landed_at AS DATE) - date AS INTEGER) AS days_late
+FROM readings WHERE landed_at > CAST(date + 30 AS TIMESTAMP)
+"""
+
+_CURATED_CTE = f"""
+latest AS (SELECT file_name, max(landed_at) AS last_landed FROM obs_lines GROUP BY file_name),
+landed AS (
+  SELECT DISTINCT l.file_name, l.line_no, l.line, l.landed_at
+  FROM obs_lines l JOIN latest x ON x.file_name = l.file_name AND l.landed_at = x.last_landed
+),
+{PARSED_LINES_CTE.replace("FROM obs_lines", "FROM landed")}
+"""
+
+INCREMENTAL_HISTORY_INGEST_SQL = f"""
+WITH {_CURATED_CTE}
+SELECT date, station, pressure, humidity, temp, rain, file_name, line_no, landed_at FROM readings
+"""
+
+UPSERT_DAILY_OBSERVATIONS_SQL = f"""
+WITH {_CURATED_CTE}
+{_DAILY_MEANS_SELECT}
+FROM readings GROUP BY station, date
+"""
+
+DAILY_STATION_WEATHER_SQL = f"""
+WITH {_WINDOW_CTE},
+typed_st AS ({INGEST_STATIONS_SQL}),
+coords AS (
+  SELECT iata AS station,
+         CASE WHEN count(DISTINCT (longitude, latitude)) = 1 THEN any_value(latitude) END AS latitude,
+         CASE WHEN count(DISTINCT (longitude, latitude)) = 1 THEN any_value(longitude) END AS longitude
+  FROM typed_st GROUP BY iata
+),
+wide AS (
+  SELECT station, date,
+         max(value) FILTER (WHERE measure = 'pressure') AS pressure,
+         max(value) FILTER (WHERE measure = 'humidity') AS humidity,
+         max(value) FILTER (WHERE measure = 'temp') AS temp,
+         max(value) FILTER (WHERE measure = 'rain') AS rain
+  FROM nearest GROUP BY station, date
+)
+SELECT w.station, w.date, c.latitude, c.longitude,
+       CASE WHEN rain > 20 AND temp > 0 THEN 'Rain'
+            WHEN rain > 20 AND temp <= 0 THEN 'Snow'
+            WHEN rain <= 20 AND pressure > 1000 THEN 'Mostly Sunny'
+            WHEN rain = 0 AND pressure <= 1000 THEN 'Overcast'
+            ELSE 'Sunny' END AS condition,
+       floor(temp * 100 + 0.5) / 100 AS temperature,
+       floor(pressure * 100 + 0.5) / 100 AS pressure,
+       floor(rain * 100 + 0.5) / 100 AS rain,
+       CASE WHEN humidity >= 2147483647 THEN 2147483647 WHEN humidity <= -2147483648 THEN -2147483648
+            ELSE CAST(trunc(humidity) AS INTEGER) END AS humidity
+FROM wide w LEFT JOIN coords c USING (station)
+"""
+
+CONDITION_DAY_COUNTS_SQL = f"""
+WITH d AS ({DAILY_STATION_WEATHER_SQL})
+SELECT station, condition, count(*) AS n_days FROM d GROUP BY station, condition
+"""
+
+DEFINITIONS.update(
+    {
+        "stream_history_ingest": STREAM_HISTORY_INGEST_SQL,
+        "stream_daily_means": STREAM_DAILY_MEANS_SQL,
+        "stream_condition_alerts": STREAM_CONDITION_ALERTS_SQL,
+        "stream_late_lines": STREAM_LATE_LINES_SQL,
+        "incremental_history_ingest": INCREMENTAL_HISTORY_INGEST_SQL,
+        "upsert_daily_observations": UPSERT_DAILY_OBSERVATIONS_SQL,
+        "daily_station_weather": DAILY_STATION_WEATHER_SQL,
+        "condition_day_counts": CONDITION_DAY_COUNTS_SQL,
+    }
+)
