@@ -33,3 +33,9 @@ def written(df: DataFrame, job: str) -> DataFrame:
     path = run_dir(df.sparkSession, job)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def hashed_sample(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """About ``limit`` of the rows, chosen by a hash of the key; all of them if there are no more."""
+    share = min(1.0, limit / max(1, rows.count()))
+    return rows.where(F.pmod(F.xxhash64(F.lit("sample"), key), F.lit(1 << 20)) < int(share * (1 << 20)))
