@@ -32,9 +32,14 @@ SHINGLE = 5
 MIN_PERCENT = 75
 SKETCHES = 10
 FIRST_LEADERS = 8
+# Of the 40 minimum hashes, equal documents share all and those as similar as 0.75 share 30.
+# Fewer than 21 equal ones happen to them once in about 3,000 cases, and rule a pair out.
+MAX_DIFFERENT = 19
 # Documents handled together, and words whose hashes are remembered.
 BLOCK = 128
 MAX_KNOWN_WORDS = 1 << 20
+# Copies of a leader's text, so that its members can be compared in several tasks.
+SPREAD = 8
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -60,20 +65,22 @@ def shingle_set(text: bytes | None, hashes: dict[bytes, int]) -> np.ndarray:
     return np.unique(mixed)
 
 
-def _sketches(sets: list[np.ndarray]) -> np.ndarray:
-    """Per set, 2 x SKETCHES longs; the lowest bit names the collection."""
+def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Per set, 2 x SKETCHES longs, whose lowest bit names the collection, and 4 bits of each minimum."""
     rng = np.random.default_rng(7)
     flat, starts = np.concatenate(sets), np.cumsum([0] + [len(s) for s in sets[:-1]])
     out = np.empty((len(sets), 2 * SKETCHES), np.uint64)
+    marks = np.zeros((len(sets), 3), np.uint64)
     for k in range(2 * SKETCHES):
         both = np.full(len(sets), k, np.uint64)
-        for _ in range(2):
+        for j in (2 * k, 2 * k + 1):
             flip, odd = rng.integers(0, 1 << 63, 2, np.uint64)
             least = np.minimum.reduceat((flat ^ flip) * (odd | np.uint64(1)), starts)
             both = (both ^ least) * FACTOR
             both ^= both >> np.uint64(31)
+            marks[:, j // 16] |= (least * FACTOR >> np.uint64(60)) << np.uint64(j % 16 * 4)
         out[:, k] = (both & ~np.uint64(1)) | np.uint64(k % 2)
-    return out.view(np.int64)
+    return out.view(np.int64), marks.view(np.int64)
 
 
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,10 +91,12 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sets = [shingle_set(x, hashes) for x in part.column(2).to_pylist()]
             full = [i for i, s in enumerate(sets) if len(s)]
             sketches: list[list[int]] = [[] for _ in sets]
+            marks: list[list[int]] = [[] for _ in sets]
             names: list[int | None] = [None] * len(sets)
             if full:
-                for i, row in zip(full, _sketches([sets[i] for i in full]).tolist(), strict=True):
-                    sketches[i] = row
+                drawn = (x.tolist() for x in _sketches([sets[i] for i in full]))
+                for i, own, bits in zip(full, *drawn, strict=True):
+                    sketches[i], marks[i] = own, bits
                     names[i] = xxhash.xxh3_64_intdigest(sets[i].tobytes()) - (1 << 63)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -96,31 +105,32 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(names, pa.int64()),
                     pa.array(sketches, pa.list_(pa.int64())),
+                    pa.array(marks, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "node", "sketches"],
+                ["doc_id", "text_hash", "n_shingles", "node", "sketches", "marks"],
             )
 
 
 def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The pairs (a, b) whose texts' full sets are similar enough."""
-    hashes = _WordHashes()
+    """The pairs whose full sets are similar enough; rows are (a, b, text), a leader's own row first."""
+    hashes, leader, left = _WordHashes(), None, np.empty(0)
     for batch in batches:
-        a, b, first, second = (batch.column(i).to_pylist() for i in range(4))
-        linked, last, left = [], None, None
-        for i in range(len(a)):
-            if first[i] != last:
-                last, left = first[i], shingle_set(first[i], hashes)
-            right = shingle_set(second[i], hashes)
-            both = len(np.intersect1d(left, right, assume_unique=True))
-            if 100 * both >= MIN_PERCENT * (len(left) + len(right) - both) > 0:
-                linked.append(i)
-        yield pa.RecordBatch.from_arrays(
-            [pa.array([a[i] for i in linked], pa.int64()), pa.array([b[i] for i in linked], pa.int64())], ["a", "b"]
-        )
+        linked = []
+        for a, b, text in zip(*(batch.column(i) for i in range(3)), strict=True):
+            a, b, own = a.as_py(), b.as_py(), shingle_set(text.as_py(), hashes)
+            if a == b:
+                leader, left = a, own
+                continue
+            if a != leader:
+                raise ValueError("a leader's text must come before its members")
+            both = len(np.intersect1d(left, own, assume_unique=True))
+            if 100 * both >= MIN_PERCENT * (len(left) + len(own) - both):
+                linked.append((a, b))
+        yield pa.RecordBatch.from_arrays([pa.array([x[i] for x in linked], pa.int64()) for i in range(2)], ["a", "b"])
 
 
 def _keys(nodes: DataFrame) -> DataFrame:
-    """``key``, ``node`` and ``n_shingles`` for every pair of sketches that other nodes may share."""
+    """``key``, ``node``, ``n_shingles`` and ``marks`` for every pair of sketches that other nodes may share."""
     halves = nodes.select("node", F.explode("sketches").alias("sketch"))
     shared = halves.groupBy("sketch").count().where("count > 1").select("sketch")
     own = halves.join(shared, "sketch").groupBy("node").agg(F.collect_list("sketch").alias("own"))
@@ -128,20 +138,29 @@ def _keys(nodes: DataFrame) -> DataFrame:
         "flatten(transform(filter(own, x -> x & 1 = 0), x ->"
         " transform(filter(own, y -> y & 1 = 1), y -> xxhash64(x, y))))"
     )
-    keyed = own.join(nodes.select("node", "n_shingles"), "node").select("node", "n_shingles", F.explode(pairs).alias("key"))
-    return keyed
+    described = own.join(nodes.select("node", "n_shingles", "marks"), "node")
+    return described.select("node", "n_shingles", "marks", F.explode(pairs).alias("key"))
+
+
+def _different(i: int) -> str:
+    """SQL for the number of different 4-bit marks in one of the longs of two nodes."""
+    bits = f"(x.marks[{i}] ^ m.marks[{i}])"
+    folded = f"({bits} | shiftrightunsigned({bits}, 1) | shiftrightunsigned({bits}, 2) | shiftrightunsigned({bits}, 3))"
+    return f"bit_count({folded} & {0x1111111111111111}L)"
 
 
 def _compare(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs of nodes that their texts confirm."""
-    each = pairs.select("a", "b", F.explode(F.array("a", "b")).alias("node"))
+    pairs = pairs.withColumn("part", F.pmod("b", F.lit(SPREAD)))
+    leaders = pairs.select("a", "part", F.col("a").alias("b")).distinct()
+    each = pairs.select("a", "part", "b").union(leaders).withColumnRenamed("b", "node")
     rows = nodes.select("node", "row.*").join(each.select("node").distinct(), "node")
     source = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary").alias("text"))
     same = F.col("d.doc_id").eqNullSafe(F.col("r.doc_id")) & (F.col("d.text_hash") == F.col("r.text_hash"))
     texts = source.alias("d").join(rows.alias("r"), same).select("r.node", "d.text")
-    side = F.struct("node", "text")
-    both = each.join(texts, "node").groupBy("a", "b").agg(F.min(side).alias("x"), F.max(side).alias("y"))
-    return both.select("a", "b", "x.text", F.col("y.text").alias("other")).mapInArrow(_confirmed, "a long, b long")
+    sided = each.join(texts, "node").repartition("a", "part")
+    sided = sided.sortWithinPartitions("a", "part", F.col("node") != F.col("a"))
+    return sided.select("a", F.col("node").alias("b"), "text").mapInArrow(_confirmed, "a long, b long")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -177,6 +196,7 @@ def _linked(nodes: DataFrame, documents: DataFrame) -> DataFrame:
         leaders = keys.withColumn("rank", rank).where((F.col("rank") <= high) & (F.col("rank") > low))
         m, x = keys.alias("m"), leaders.alias("x")
         near = "least(x.n_shingles, m.n_shingles) * 100 >= 75 * greatest(x.n_shingles, m.n_shingles)"
+        near += f" and {' + '.join(map(_different, range(3)))} <= {MAX_DIFFERENT}"
         pairs = m.join(x, F.expr(f"m.key = x.key and x.node < m.node and x.part != m.part and {near}"))
         pairs = written(pairs.select(F.col("x.node").alias("a"), F.col("m.node").alias("b")).distinct(), "near_pairs")
         found = written(_compare(pairs, nodes, documents), "near_duplicate_links")
@@ -201,13 +221,14 @@ def group(documents: DataFrame) -> DataFrame:
     tells rows of one ``doc_id`` apart.
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
-    schema = "doc_id long, text_hash long, n_shingles long, node long, sketches array<long>"
+    schema = "doc_id long, text_hash long, n_shingles long, node long, sketches array<long>, marks array<long>"
     rows = written(texts.mapInArrow(_sketch_rows, schema), "near_duplicate_sketches")
     nodes = rows.where("node is not null").groupBy("node")
     nodes = nodes.agg(
         F.min(F.struct("doc_id", "text_hash")).alias("row"),
         F.first("n_shingles").alias("n_shingles"),
         F.first("sketches").alias("sketches"),
+        F.first("marks").alias("marks"),
     )
     nodes = written(nodes, "near_duplicate_nodes")
     roots = nodes.select("node", "row.doc_id").join(_linked(nodes, documents), "node", "left")
