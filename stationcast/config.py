@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import os
 import tempfile
 import uuid
@@ -50,3 +51,13 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A new folder under the shared folder for one run of one job."""
     return f"{shared_dir(spark).rstrip('/')}/stationcast/{job}/{uuid.uuid4().hex}"
+
+
+def state_dir(spark: SparkSession, job: str, source: str) -> str:
+    """The folder in which a job keeps its state for one source, the same in every session.
+
+    Spark puts each session's checkpoints into a new folder below the configured one, so the
+    state lies beside those folders.
+    """
+    root = shared_dir(spark).rstrip("/").rpartition("/")[0]
+    return f"{root}/stationcast/{job}/{hashlib.sha256(source.rstrip('/').encode()).hexdigest()[:16]}"

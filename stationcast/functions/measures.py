@@ -25,18 +25,16 @@ def round_half_up(c: Column, digits: int = 2) -> Column:
     """Round with ties toward positive infinity: ``floor(x * 10^d + 0.5) / 10^d``.
 
     Differs from ``round`` (half away from zero) on negative ties: -0.125 gives
-    -0.12. ``NaN`` gives 0.0, as the JVM's ``Math.round`` does; values too large
-    to carry hundredths are returned as they are.
+    -0.12. ``NaN`` gives 0.0, as the JVM's ``Math.round`` does. From 2^53 on a
+    double has no fraction, so it is its own floor. A value whose hundredfold
+    is no double any more stays as it is.
     """
-    scale = float(10**digits)
-    scaled = c * F.lit(scale) + F.lit(0.5)
-    rounded = F.floor(scaled).cast("double") / F.lit(scale)
-    return (
-        F.when(c.isNull(), F.lit(None).cast("double"))
-        .when(F.isnan(c), F.lit(0.0))
-        .when(F.abs(c) < F.lit(1e15), rounded)
-        .otherwise(c.cast("double"))
-    )
+    scale = F.lit(float(10**digits))
+    shifted = c.cast("double") * scale + F.lit(0.5)
+    whole = F.when(F.abs(shifted) < F.lit(2.0**53), F.floor(shifted).cast("double")).otherwise(shifted)
+    return F.when(c.isNull(), F.lit(None).cast("double")).when(F.isnan(c), F.lit(0.0)).when(
+        F.abs(shifted) == F.lit(float("inf")), c.cast("double")
+    ).otherwise(whole / scale)
 
 
 def truncate_to_int(c: Column) -> Column:
@@ -71,24 +69,3 @@ def classify_condition(
         .when((rain == 0) & (pressure <= high_pressure), F.lit("Overcast"))
         .otherwise(F.lit("Sunny"))
     )
-
-
-def ordered_mean_parts(c: Column, name: str, order: list[str]) -> list[Column]:
-    """Aggregates for ``ordered_mean``: the group's non-null values with their order keys.
-
-    Meant for small groups, such as the readings of one station-day.
-    """
-    item = F.struct(*[F.col(k) for k in order], c.alias("v"))
-    return [F.array_sort(F.collect_list(F.when(c.isNotNull(), item))).alias(f"_{name}_vals")]
-
-
-def ordered_mean(name: str) -> Column:
-    """The mean of a group's non-null values from ``ordered_mean_parts``.
-
-    Values are added one after another in the order of their keys, so the
-    result is the same for any partitioning or arrival of the rows; null when
-    there are no values.
-    """
-    vals = F.col(f"_{name}_vals")
-    total = F.aggregate(vals, F.lit(0.0), lambda acc, x: acc + x["v"])
-    return F.when(F.size(vals) > 0, total / F.size(vals))

@@ -15,10 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stationcast.config import MEASURES
-from stationcast.functions.measures import ordered_mean, ordered_mean_parts
 
-# The order in which a day's readings are added: the order they landed in.
-READING_ORDER = ["landed_at", "file_name", "line_no"]
 
 FILL_MODES = (None, "linear", "nearest")
 
@@ -52,16 +49,11 @@ def in_window(df: DataFrame, start, end, date: str = "date") -> DataFrame:
 def daily_means(readings: DataFrame, key: str = "station", measures=MEASURES) -> DataFrame:
     """Per key and date: the mean of each measure's non-null values and the reading count.
 
-    Spark aggregates partially before the shuffle, so a key that reports many
-    times a day is reduced to one row per task and day before it moves. A
-    day's values are summed in landing order (landed_at, file_name, line_no),
-    so means do not depend on partitioning (``ordered_mean``); without those
-    columns the values are added in ascending order.
+    Spark adds up a task's readings before the shuffle, so a key that reports
+    many times a day is one row per task and day by the time it moves.
     """
-    order = [c for c in READING_ORDER if c in readings.columns]
-    parts = [p for m in measures for p in ordered_mean_parts(F.col(m), m, order)]
-    agg = readings.groupBy(key, "date").agg(*parts, F.count(F.lit(1)).alias("n_readings"))
-    return agg.select(key, "date", *[ordered_mean(m).alias(m) for m in measures], "n_readings")
+    means = [F.avg(m).alias(m) for m in measures]
+    return readings.groupBy(key, "date").agg(*means, F.count(F.lit(1)).alias("n_readings"))
 
 
 def _known(m: str) -> Column:

@@ -14,8 +14,10 @@ FUNCTIONS_SQL = (
     CREATE OR REPLACE TEMPORARY FUNCTION round2(x DOUBLE) RETURNS DOUBLE RETURN
       CASE WHEN x IS NULL THEN CAST(NULL AS DOUBLE)
            WHEN isnan(x) THEN 0.0D
-           WHEN abs(x) < 1e15D THEN CAST(floor(x * 100.0D + 0.5D) AS DOUBLE) / 100.0D
-           ELSE x END
+           WHEN abs(x * 100.0D + 0.5D) < 9007199254740992D
+           THEN CAST(floor(x * 100.0D + 0.5D) AS DOUBLE) / 100.0D
+           WHEN abs(x * 100.0D + 0.5D) = double('infinity') THEN x
+           ELSE (x * 100.0D + 0.5D) / 100.0D END
     """,
     """
     CREATE OR REPLACE TEMPORARY FUNCTION to_int(x DOUBLE) RETURNS INT RETURN

@@ -18,9 +18,8 @@ def half_up(x):
         return None
     if math.isnan(x):
         return 0.0
-    if abs(x) >= 1e15:
-        return x
-    return math.floor(x * 100.0 + 0.5) / 100.0
+    y = x * 100.0 + 0.5
+    return x if math.isinf(y) else float(math.floor(y)) / 100.0
 
 
 def truncate(x):
@@ -54,7 +53,7 @@ def test_rounding_and_truncation(spark, values):
     df = spark.createDataFrame([(v,) for v in values], "v double")
     got = df.select(measures.round_half_up(F.col("v")).alias("r"), measures.truncate_to_int(F.col("v")).alias("t")).collect()
     for v, row in zip(values, got):
-        assert row.r == half_up(v) or (row.r is not None and math.isclose(row.r, half_up(v)))
+        assert row.r == half_up(v)
         assert row.t == truncate(v)
 
 
