@@ -3,7 +3,7 @@
 A document's set holds the hashes of its five-word shingles. Two small collections of sketches
 are drawn from it, each sketch a pair of minimum hashes. A table key joins one sketch of the
 first collection with one of the second, so 2 x 10 sketches give 100 keys. Two documents as
-similar as 0.75 share no key once in about 1,600 cases, and far less often when they are closer.
+similar as 0.75 share no key once in about 1,900 cases, and far less often when they are closer.
 
 Documents with equal sets are one node from the start. Within a key, all documents are compared
 with the first few; keys that still hold several components after that are compared with further
@@ -33,7 +33,7 @@ MIN_PERCENT = 75
 SKETCHES = 10
 FIRST_LEADERS = 8
 # Of the 40 minimum hashes, equal documents share all and those as similar as 0.75 share 30.
-# Fewer than 21 equal ones happen to them once in about 3,000 cases, and rule a pair out.
+# Fewer than 21 equal ones happen to them once in about 4,300 cases, and rule a pair out.
 MAX_DIFFERENT = 19
 # Documents handled together, and words whose hashes are remembered.
 BLOCK = 128
