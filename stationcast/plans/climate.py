@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from stationcast.config import DEFAULT_HORIZON, MEASURES, WINDOW_END, WINDOW_START
+from stationcast.config import DEFAULT_HORIZON, MEASURES, WINDOW_END, WINDOW_START, table_path
+from stationcast.functions.text import finite
 from stationcast.operators.series import (
     daily_means,
     explode_series,
@@ -184,3 +185,19 @@ def seasonal_daily_normals(spark: SparkSession, data_dir: str) -> DataFrame:
         F.countDistinct(F.year("date")).alias("n_years"),
         *[F.avg(m).alias(m) for m in MEASURES],
     )
+
+
+def anomaly_vs_normals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each station-day's departure from the station's normal for that calendar day.
+
+    The normal is the mean of the archived years' daily means, with 29 February
+    on its own. A departure is null where the day's value or the normal is missing.
+    """
+    archive = spark.read.parquet(table_path(data_dir, "climate_archive"))
+    archive = archive.select("station", "date", *[finite(F.col(m)).alias(m) for m in MEASURES])
+    by_day = daily_means(archive).groupBy("station", F.date_format("date", "MM-dd").alias("month_day"))
+    normals = by_day.agg(*[F.avg(m).alias(f"normal_{m}") for m in MEASURES])
+    days = daily_means(tables.readings(spark, data_dir)).withColumn("month_day", F.date_format("date", "MM-dd"))
+    return days.join(normals, ["station", "month_day"], "left").select(
+        "station", "date", *[(F.col(m) - F.col(f"normal_{m}")).alias(f"{m}_anomaly") for m in MEASURES]
+    )

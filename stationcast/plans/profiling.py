@@ -171,3 +171,30 @@ def station_day_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("days_reported") / days).alias("reported_share"),
         (F.col("days_complete") / days).alias("complete_share"),
     )
+
+
+# Lowest and highest possible value of each field of a reading.
+POSSIBLE = {
+    "rain": (0.0, 1825.0),
+    "humidity": (0.0, 100.0),
+    "tmax": (-90.0, 57.0),
+    "tmin": (-90.0, 57.0),
+    "pressure": (500.0, 1085.0),
+}
+
+
+def impossible_values(
+    spark: SparkSession, data_dir: str, limits: dict[str, tuple[float, float]] = POSSIBLE
+) -> DataFrame:
+    """One row per reading and field whose value lies outside its limits.
+
+    Such values parse as numbers but are faults, for example a decimal comma
+    read as 10132 hPa, and would spoil means and forecasts.
+    """
+    parsed = history.parse_lines(tables.lines(spark, data_dir)).where(F.col("reason").isNull())
+    keys = ["file_name", "line_no", "landed_at", "station", "date"]
+    faults = [
+        F.when(~F.col(name).between(low, high), F.struct(F.lit(name).alias("field"), F.col(name).alias("value")))
+        for name, (low, high) in limits.items()
+    ]
+    return parsed.select(*keys, F.inline(F.array_compact(F.array(*faults))))

@@ -23,7 +23,7 @@ from stationcast.operators.series import (
 )
 from stationcast.plans import tables
 from stationcast.sources import history
-from stationcast.sources.sinks import compact_text, write_delimited
+from stationcast.sources.sinks import compact_text, default_place, delimited_lines, publish, write_delimited
 
 REPORT_COLUMNS = (
     "station",
@@ -116,16 +116,16 @@ def weather_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Parse and quarantine history lines, forecast every station and write the report.
 
     Lines are parsed once into a readings-and-quarantine table under the shared
-    folder; the report is computed from the readings, written as a table and
-    then as one pipe-delimited text file without header (earlier output
-    replaced). Returns the report rows.
+    folder; the report is computed from the readings, written as a table of this
+    run and then as one pipe-delimited text file without header, which replaces
+    the file of the run before. Returns the report rows.
     """
     run = run_dir(spark, "weather_report")
     readings, _ = history.ingest(tables.lines(spark, data_dir), f"{run}/lines")
     report = build_report(readings, tables.coordinates(spark, data_dir))
     report.select(*REPORT_COLUMNS).write.mode("overwrite").parquet(f"{run}/report")
     table = spark.read.parquet(f"{run}/report")
-    write_delimited(table, f"{run}/report_text")
+    publish(delimited_lines(table), default_place(spark, data_dir, "weather_report"))
     return table
 
 
@@ -140,7 +140,21 @@ def export_report_text(spark: SparkSession, data_dir: str) -> DataFrame:
     run = run_dir(spark, "export_report_text")
     report_rows(spark, data_dir).write.mode("overwrite").parquet(f"{run}/report")
     table = spark.read.parquet(f"{run}/report")
-    return write_delimited(table, f"{run}/text")
+    lines = delimited_lines(table)
+    publish(lines, default_place(spark, data_dir, "report_lines"))
+    return lines
+
+
+def publish_report(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Write the report as one text file at ``path``; returns its full name and number of lines.
+
+    Without a path the file lies in the same place after every run.
+    """
+    run = run_dir(spark, "publish_report")
+    report_rows(spark, data_dir).write.parquet(f"{run}/report")
+    lines = delimited_lines(spark.read.parquet(f"{run}/report"))
+    name = publish(lines, path or default_place(spark, data_dir, "report"))
+    return lines.agg(F.lit(name).alias("path"), F.count(F.lit(1)).alias("n_lines"))
 
 
 def compact_report_files(spark: SparkSession, data_dir: str, num_files: int = 1) -> DataFrame:

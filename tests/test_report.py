@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.plans import report, requests
 from stationcast.plans.sql_surface import sql_report_surface
-from stationcast.sources.sinks import compact_text, write_delimited
+from stationcast.sources.sinks import compact_text, plain_double, publish, write_delimited
 
 
 def test_report_shape(spark, data_root):
@@ -80,3 +80,41 @@ def test_sql_surface(spark, data_root):
     assert spark.sql("SELECT round2(-0.125D), to_int(3e10D)").first() == (-0.12, 2147483647)
     assert spark.catalog.tableExists("report") and spark.catalog.tableExists("station_info")
 
+
+def test_published_file_is_replaced_and_its_neighbours_stay(spark, scratch):
+    path = os.path.join(scratch, "reports", "daily.txt")
+    first = spark.range(1000).selectExpr("concat('a|', id) as line").repartition(5)
+    assert publish(first, path) == path
+    other = os.path.join(scratch, "reports", "notes.txt")
+    with open(other, "w") as f:
+        f.write("kept")
+    publish(spark.createDataFrame([("é|1",), ("é|1",)], "line string"), path)
+    with open(path, encoding="utf-8") as f:
+        assert f.read() == "é|1\né|1\n"
+    assert sorted(os.listdir(os.path.dirname(path))) == ["daily.txt", "notes.txt"]
+    publish(spark.createDataFrame([], "line string"), path)
+    assert os.path.getsize(path) == 0
+
+
+def test_reports_replace_their_file_and_earlier_rows_stay_readable(spark, data_root):
+    folder = f"{data_root}/sf0.001"
+    rows = report.weather_report(spark, folder)
+    before = rows.count()
+    report.weather_report(spark, folder)
+    assert rows.count() == before
+    one, two = (report.publish_report(spark, folder).first() for _ in range(2))
+    assert one == two and one.n_lines == before
+    with open(two.path, encoding="utf-8") as f:
+        assert sum(1 for _ in f) == before
+
+
+def test_doubles_are_written_in_plain_digits(spark):
+    values = [0.0005, -1.5e-7, 1e7, 12345678.0, 123456789.25, 1e22, -2.5e15, 14.0, -40.5, 0.0, 5e-324, None]
+    df = spark.createDataFrame([(v,) for v in values], "v double")
+    got = [r[0] for r in df.select(plain_double(F.col("v"))).collect()]
+    assert got[:9] == [
+        "0.0005", "-0.00000015", "10000000.0", "12345678.0", "123456789.25",
+        "10000000000000000000000.0", "-2500000000000000.0", "14.0", "-40.5",
+    ]
+    assert got[-1] is None
+    assert all("E" not in t and float(t) == v for t, v in zip(got[:-1], values[:-1], strict=True))
