@@ -6,9 +6,9 @@ first collection with one of the second, so 2 x 10 sketches give 100 keys. Two d
 similar as 0.75 share no key once in about 1,900 cases, and far less often when they are closer.
 
 Documents with equal sets are one node from the start. Within a key, all documents are compared
-with the first few; keys that still hold several components after that are compared with further
-ones until none is left, so a key may hold any number of documents without all of its pairs
-being formed. A link counts only if the full sets confirm it.
+with a few leaders. Keys that still hold several components get more leaders, from the smallest
+components first, until only one component has had none. So a key may hold any number of
+documents without all of its pairs being formed. A link counts only if the full sets confirm it.
 """
 
 from __future__ import annotations
@@ -32,9 +32,12 @@ SHINGLE = 5
 MIN_PERCENT = 75
 SKETCHES = 10
 FIRST_LEADERS = 8
+MORE_LEADERS = 8
 # Of the 40 minimum hashes, equal documents share all and those as similar as 0.75 share 30.
 # Fewer than 21 equal ones happen to them once in about 4,300 cases, and rule a pair out.
 MAX_DIFFERENT = 19
+# Cells of a set's parity map, as 64-bit longs.
+PARITY_LONGS = 4
 # Documents handled together, and words whose hashes are remembered.
 BLOCK = 128
 MAX_KNOWN_WORDS = 1 << 20
@@ -83,6 +86,17 @@ def _sketches(sets: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     return out.view(np.int64), marks.view(np.int64)
 
 
+def _parity(sets: list[np.ndarray]) -> np.ndarray:
+    """Per set a map of cells, each one bit: whether an odd number of the set's hashes fall there.
+
+    Two sets' maps differ in no more cells than the sets differ in hashes.
+    """
+    cells = 64 * PARITY_LONGS
+    flat = np.concatenate([(s % np.uint64(cells)).astype(np.int64) + i * cells for i, s in enumerate(sets)])
+    odd = (np.bincount(flat, minlength=cells * len(sets)) & 1).astype(np.uint8)
+    return np.packbits(odd.reshape(len(sets), cells), axis=1).view(np.int64)
+
+
 def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     hashes = _WordHashes()
     for batch in batches:
@@ -92,11 +106,13 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             full = [i for i, s in enumerate(sets) if len(s)]
             sketches: list[list[int]] = [[] for _ in sets]
             marks: list[list[int]] = [[] for _ in sets]
+            parity: list[list[int]] = [[] for _ in sets]
             names: list[int | None] = [None] * len(sets)
             if full:
-                drawn = (x.tolist() for x in _sketches([sets[i] for i in full]))
-                for i, own, bits in zip(full, *drawn, strict=True):
-                    sketches[i], marks[i] = own, bits
+                some = [sets[i] for i in full]
+                drawn = (x.tolist() for x in (*_sketches(some), _parity(some)))
+                for i, own, bits, cells in zip(full, *drawn, strict=True):
+                    sketches[i], marks[i], parity[i] = own, bits, cells
                     names[i] = xxhash.xxh3_64_intdigest(sets[i].tobytes()) - (1 << 63)
             yield pa.RecordBatch.from_arrays(
                 [
@@ -106,8 +122,9 @@ def _sketch_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(names, pa.int64()),
                     pa.array(sketches, pa.list_(pa.int64())),
                     pa.array(marks, pa.list_(pa.int64())),
+                    pa.array(parity, pa.list_(pa.int64())),
                 ],
-                ["doc_id", "text_hash", "n_shingles", "node", "sketches", "marks"],
+                ["doc_id", "text_hash", "n_shingles", "node", "sketches", "marks", "parity"],
             )
 
 
@@ -130,7 +147,7 @@ def _confirmed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _keys(nodes: DataFrame) -> DataFrame:
-    """``key``, ``node``, ``n_shingles`` and ``marks`` for every pair of sketches that other nodes may share."""
+    """``key``, ``node`` and what describes its set, for every pair of sketches that other nodes may share."""
     halves = nodes.select("node", F.explode("sketches").alias("sketch"))
     shared = halves.groupBy("sketch").count().where("count > 1").select("sketch")
     own = halves.join(shared, "sketch").groupBy("node").agg(F.collect_list("sketch").alias("own"))
@@ -138,8 +155,8 @@ def _keys(nodes: DataFrame) -> DataFrame:
         "flatten(transform(filter(own, x -> x & 1 = 0), x ->"
         " transform(filter(own, y -> y & 1 = 1), y -> xxhash64(x, y))))"
     )
-    described = own.join(nodes.select("node", "n_shingles", "marks"), "node")
-    return described.select("node", "n_shingles", "marks", F.explode(pairs).alias("key"))
+    described = own.join(nodes.select("node", "n_shingles", "marks", "parity"), "node")
+    return described.select("node", "n_shingles", "marks", "parity", F.explode(pairs).alias("key"))
 
 
 def _different(i: int) -> str:
@@ -149,6 +166,18 @@ def _different(i: int) -> str:
     return f"bit_count({folded} & {0x1111111111111111}L)"
 
 
+def _may_link() -> str:
+    """SQL for whether two nodes can be linked, by their sizes, parity maps and minima.
+
+    Sets of ``s`` hashes in all that differ in ``d`` are as similar as 0.75 if 7 * d <= s, so the
+    first two tests rule no link out.
+    """
+    sizes = "least(x.n_shingles, m.n_shingles) * 100 >= 75 * greatest(x.n_shingles, m.n_shingles)"
+    cells = " + ".join(f"bit_count(x.parity[{i}] ^ m.parity[{i}])" for i in range(PARITY_LONGS))
+    minima = " + ".join(map(_different, range(3)))
+    return f"{sizes} and 7 * ({cells}) <= x.n_shingles + m.n_shingles and {minima} <= {MAX_DIFFERENT}"
+
+
 def _compare(pairs: DataFrame, nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The pairs of nodes that their texts confirm."""
     pairs = pairs.withColumn("part", F.pmod("b", F.lit(SPREAD)))
@@ -187,29 +216,36 @@ def components(links: DataFrame) -> DataFrame:
             return written(roots, "components")
 
 
+def _ranked(keys: DataFrame) -> DataFrame:
+    """Rows of the keys whose nodes are in several components (``part``), smallest component first.
+
+    ``others`` is the number of a key's nodes outside its largest component: once each of those
+    has been a leader, no pair of nodes in different components is left.
+    """
+    of_key = Window.partitionBy("key")
+    sized = keys.repartition("key").withColumn("size", F.count("*").over(Window.partitionBy("key", "part")))
+    ranked = sized.withColumn("rank", F.row_number().over(of_key.orderBy("size", "part", "node")))
+    others = F.count("*").over(of_key) - F.max("size").over(of_key)
+    return ranked.withColumn("others", others).where("others > 0").drop("size")
+
+
 def _linked(nodes: DataFrame, documents: DataFrame) -> DataFrame:
     """The components of all nodes that have a link."""
-    keys = written(_keys(nodes), "near_duplicate_keys").withColumn("part", F.col("node"))
-    links, low, high = None, 0, FIRST_LEADERS
+    keys = written(_ranked(_keys(nodes).withColumn("part", F.col("node"))), "near_duplicate_keys")
+    links, leaders = None, FIRST_LEADERS
     while True:
-        rank = F.row_number().over(Window.partitionBy("key").orderBy("node"))
-        leaders = keys.withColumn("rank", rank).where((F.col("rank") <= high) & (F.col("rank") > low))
-        m, x = keys.alias("m"), leaders.alias("x")
-        near = "least(x.n_shingles, m.n_shingles) * 100 >= 75 * greatest(x.n_shingles, m.n_shingles)"
-        near += f" and {' + '.join(map(_different, range(3)))} <= {MAX_DIFFERENT}"
-        pairs = m.join(x, F.expr(f"m.key = x.key and x.node < m.node and x.part != m.part and {near}"))
+        m, x = keys.alias("m"), keys.where(F.col("rank") <= leaders).alias("x")
+        pairs = m.join(x, F.expr(f"m.key = x.key and x.rank < m.rank and x.part != m.part and {_may_link()}"))
         pairs = written(pairs.select(F.col("x.node").alias("a"), F.col("m.node").alias("b")).distinct(), "near_pairs")
         found = written(_compare(pairs, nodes, documents), "near_duplicate_links")
         links = found if links is None else links.union(found)
         roots = components(links)
-        # Keys with more documents than leaders so far, not all of them in one component.
-        parts = keys.drop("part").join(roots, "node", "left").withColumn("part", F.coalesce("root", "node")).drop("root")
-        mixed = parts.groupBy("key").agg(F.count("*").alias("n"), F.min("part").alias("p"), F.max("part").alias("q"))
-        mixed = mixed.where((F.col("n") > high + 1) & (F.col("p") != F.col("q"))).select("key")
-        keys = written(parts.join(mixed, "key"), "near_duplicate_keys")
+        rest = keys.where(F.col("others") > leaders).drop("part", "rank", "others").join(roots, "node", "left")
+        rest = rest.withColumn("part", F.coalesce("root", "node")).drop("root")
+        keys = written(_ranked(rest), "near_duplicate_keys")
         if keys.isEmpty():
             return roots
-        low, high = high, high * 8
+        leaders *= MORE_LEADERS
 
 
 def group(documents: DataFrame) -> DataFrame:
@@ -222,6 +258,7 @@ def group(documents: DataFrame) -> DataFrame:
     """
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.col("text").cast("binary"))
     schema = "doc_id long, text_hash long, n_shingles long, node long, sketches array<long>, marks array<long>"
+    schema += ", parity array<long>"
     rows = written(texts.mapInArrow(_sketch_rows, schema), "near_duplicate_sketches")
     nodes = rows.where("node is not null").groupBy("node")
     nodes = nodes.agg(
@@ -229,6 +266,7 @@ def group(documents: DataFrame) -> DataFrame:
         F.first("n_shingles").alias("n_shingles"),
         F.first("sketches").alias("sketches"),
         F.first("marks").alias("marks"),
+        F.first("parity").alias("parity"),
     )
     nodes = written(nodes, "near_duplicate_nodes")
     roots = nodes.select("node", "row.doc_id").join(_linked(nodes, documents), "node", "left")
