@@ -3,8 +3,9 @@
 The standard library's parser streams a page's events. Text is gathered in blocks (paragraphs,
 headings, list items, table rows), each with its number of tags. The ratio of characters to tags
 of each block is smoothed with a Gaussian over its neighbours, and the blocks above a threshold
-form the content's core. The smallest element that holds most of that core is the article, and
-all of its blocks are the text, short ones too. Parts that are never content (menus, headers,
+form the content's core, with the headings of such blocks. The article is the marked one that
+holds most of that core, or else the smallest element that holds all of it, as an article may lie
+in several parts. All of its blocks are the text, short ones too. Parts that are never content (menus, headers,
 footers, sidebars, notices, adverts, forms, scripts, comments of readers) are left out.
 """
 
@@ -12,7 +13,7 @@ from __future__ import annotations
 
 import re
 import sys
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
 
 import numpy as np
@@ -30,6 +31,7 @@ BLOCKS = frozenset(
 )
 # Elements that can hold an article.
 HOLDERS = frozenset("html body article main section div".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 NEVER = frozenset(
     "nav footer aside form script style head noscript template button select textarea iframe svg canvas object"
     " dialog menu datalist".split()
@@ -48,7 +50,7 @@ SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd
 SIGMA = 1.0
 # A block belongs to the core above this part of the mean smoothed ratio.
 THRESHOLD = 0.5
-# The article holds at least this part of the core's characters.
+# A marked article holds at least this part of the core's characters.
 MOST = 0.6
 
 
@@ -60,6 +62,7 @@ class _Blocks(HTMLParser):
         self.parents = [-1]
         self.leaves: set[int] = set()
         self.marked: set[int] = set()
+        self.headings: dict[int, str] = {}
         self.open = [("", 0, False)]
         self.blocks: list[list] = []
         self.fresh = True
@@ -102,6 +105,8 @@ class _Blocks(HTMLParser):
                 self.leaves.add(element)
             if tag in ("article", "main"):
                 self.marked.add(element)
+            if tag in HEADINGS:
+                self.headings[element] = tag
         self.links += tag == "a"
         self.open.append((tag, element, never))
 
@@ -144,23 +149,46 @@ def main_text(html: str | None) -> str:
     near = np.exp(-0.5 * (np.arange(-3, 4) / SIGMA) ** 2)
     smooth = np.convolve(ratio, near / near.sum())[3:-3]
     core = smooth >= THRESHOLD * smooth.mean()
-    held = np.zeros(len(parser.parents))
-    for (element, text, _, _), inside in zip(blocks, core, strict=True):
-        if inside:
-            held[element] += len(text)
-    for element in range(len(held) - 1, 0, -1):
-        held[parser.parents[element]] += held[element]
-    # Elements are numbered as they open, so the last one that holds enough is the innermost. A
-    # block that holds most of the core by itself is still only a part of the article.
-    article = int(np.flatnonzero(held >= MOST * held[0])[-1])
-    while article in parser.leaves and article > 0:
-        article = parser.parents[article]
+    elements = [element for element, _, _, _ in blocks]
+    said = np.array([2 * links < len(text) for _, text, _, links in blocks])
+    held = _held(parser.parents, elements, [len(text) * inside for (_, text, _, _), inside in zip(blocks, core, strict=True)])
+    # Elements are numbered as they open, so the last one that holds enough is the innermost.
+    dense = _holder(parser, int(np.flatnonzero(held >= MOST * held[0])[-1]))
     # A marked article around it is the whole of it.
-    above = article
-    while above > 0 and above not in parser.marked:
-        above = parser.parents[above]
-    article = above or article
-    return "\n\n".join(text for element, text, _, _ in blocks if _within(parser.parents, element, article))
+    article = dense
+    while article > 0 and article not in parser.marked:
+        article = parser.parents[article]
+    if not article:
+        # The title, and a heading right before core text, belong to it however short they are.
+        # Blocks that are mostly links do not, even beside long text.
+        names = [parser.headings.get(element) for element in elements]
+        title = np.array([name == "h1" for name in names])
+        heads = np.array([name is not None for name in names]) & np.append(core[1:], False)
+        whole = _held(parser.parents, elements, (core | title | heads) & said)
+        article = _holder(parser, int(np.flatnonzero(whole == whole[0])[-1])) if whole[0] else dense
+    return "\n\n".join(
+        text
+        for (element, text, _, _), own in zip(blocks, said, strict=True)
+        if _within(parser.parents, element, article)
+        and (own or article in parser.marked or _within(parser.parents, element, dense))
+    )
+
+
+def _held(parents: list[int], elements: list[int], amounts: Iterable[float]) -> np.ndarray:
+    """Per element, the sum of the amounts of all blocks inside it."""
+    held = np.zeros(len(parents))
+    for element, amount in zip(elements, amounts, strict=True):
+        held[element] += amount
+    for element in range(len(held) - 1, 0, -1):
+        held[parents[element]] += held[element]
+    return held
+
+
+def _holder(parser: _Blocks, element: int) -> int:
+    """The element that can hold an article around a block, which by itself is only a part of one."""
+    while element in parser.leaves and element > 0:
+        element = parser.parents[element]
+    return element
 
 
 def _within(parents: list[int], element: int, top: int) -> bool:
