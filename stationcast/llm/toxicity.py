@@ -27,7 +27,6 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # Labelled documents that serve as examples, at most about this many.
 MAX_EXAMPLES = 12_000
-MAX_TERMS = 256
 # A term must occur in this many examples, and in toxic ones this many deviations above chance.
 MIN_EXAMPLES = 5
 MIN_DEVIATIONS = 6.0
@@ -80,12 +79,17 @@ class BlockIndex:
 
     def __init__(self, vectors: Sequence[tuple[tuple[int, float], ...]], terms: int) -> None:
         blocks = max(1, -(-len(vectors) // BLOCK))
-        # By term and block, the weight in each of the block's examples, and the highest of them.
-        self.postings = np.zeros((terms, blocks, BLOCK), np.float32)
+        # Most terms occur in few blocks. By term and block, the row of `postings` that holds the
+        # weight in each of the block's examples (row 0 if there is none), and the highest of them.
+        self.rows = np.zeros((terms, blocks), np.int32)
+        held = sorted({(term, i // BLOCK) for i, own in enumerate(vectors) for term, _ in own})
+        for row, at in enumerate(held, 1):
+            self.rows[at] = row
+        self.postings = np.zeros((len(held) + 1, BLOCK), np.float32)
         for i, own in enumerate(vectors):
             for term, weight in own:
-                self.postings[term, i // BLOCK, i % BLOCK] = weight
-        self.highest = self.postings.max(axis=2)
+                self.postings[self.rows[term, i // BLOCK], i % BLOCK] = weight
+        self.highest = self.postings.max(axis=1)[self.rows]
         self.seen = 0
 
     def nearest(self, query: tuple[tuple[int, float], ...], k: int = NEIGHBOURS) -> list[tuple[float, int]]:
@@ -102,7 +106,7 @@ class BlockIndex:
             if not len(blocks):
                 break
             self.seen += len(blocks)
-            cosines = np.tensordot(weights, self.postings[np.ix_(terms, blocks)], 1).round(5)
+            cosines = np.tensordot(weights, self.postings[self.rows[np.ix_(terms, blocks)]], 1).round(5)
             found = np.stack([cosines, blocks[:, None] * BLOCK + np.arange(BLOCK)], axis=-1).reshape(-1, 2)
             best = np.concatenate([best, found[found[:, 0] > 0]])
             best = best[np.lexsort((best[:, 1], -best[:, 0]))[:k]]
@@ -158,7 +162,7 @@ def learn(labelled: DataFrame) -> Model:
     counts = counts.groupBy("term").agg(F.sum("n").alias("n"), F.sum("toxic").alias("toxic"))
     above = (F.col("toxic") - F.col("n") * rate) / F.sqrt(F.col("n") * max(rate * (1 - rate), 1e-9))
     chosen = counts.where(F.col("n") >= MIN_EXAMPLES).withColumn("above", above).where(F.col("above") >= MIN_DEVIATIONS)
-    chosen = chosen.orderBy(F.desc("above"), "term").limit(MAX_TERMS).collect()
+    chosen = chosen.orderBy(F.desc("above"), "term").collect()
     idf = {r["term"]: float(np.log((1 + n) / (1 + r["n"])) + 1) for r in chosen}
     vocabulary = {t: i for i, t in enumerate(idf)}
 
