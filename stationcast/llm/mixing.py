@@ -20,7 +20,8 @@ from stationcast.llm.text import BLANK_RUN, split_words, written
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_COPIES = 2
-# The dynamic programme runs over at most this many words of budget.
+# The dynamic programme runs over at most this many words of budget, or twice the longest document
+# if that is more, so that every document can be chosen in it.
 KNAPSACK_WORDS = 1 << 15
 # Documents of one source and length are ranked in this many parts.
 PARTS = 256
@@ -56,11 +57,13 @@ def fit(sizes: Sequence[int], counts: Sequence[int], budget: int, seed: int = 0)
     rest = budget - sum(s * t for s, t in zip(sizes, take, strict=True))
     order = [i for i, s in enumerate(sizes) if s > 0]
     random.Random(seed).shuffle(order)
+    reach = max(KNAPSACK_WORDS, 2 * max(sizes))
     for i in order:
-        more = min(counts[i] - take[i], max(0, rest - KNAPSACK_WORDS // 2) // sizes[i])
+        more = min(counts[i] - take[i], max(0, rest - reach // 2) // sizes[i])
         take[i] += more
         rest -= more * sizes[i]
-    budget = min(rest, KNAPSACK_WORDS)
+    # No more than `reach` is left now, as there are documents left that are at most half as long.
+    budget = rest
     # Bit k of `reached` says that some choice adds up to k words.
     reached, steps, mask = 1, [], (1 << (budget + 1)) - 1
     for i in order:
