@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from stationcast.config import table_path
 from stationcast.llm import (
+    collocations,
     decontamination,
+    filter_audit,
     language_id,
     main_text,
     mixing,
     near_duplicates,
+    packing,
     quality_rules,
     sharding,
     toxicity,
@@ -97,3 +100,19 @@ def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, distances and the verdict of the quality rules for every document."""
     documents = _table(spark, data_dir, "documents")
     return quality_rules.judge(documents, quality_rules.references(documents), "doc_id")
+
+
+def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where every piece of every document lies in the training sequences."""
+    packed = packing.pack(_table(spark, data_dir, "documents"), packing.read_ranks(), with_ids=False)
+    return packed.drop("ids")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each filter removes from each language's documents in every order of the filters."""
+    return filter_audit.audit(_table(spark, data_dir, "documents"), _table(spark, data_dir, "labels"))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The strongest phrases of every language."""
+    return collocations.mine(_table(spark, data_dir, "documents"))
