@@ -65,7 +65,7 @@ def render(messages: DataFrame) -> DataFrame:
 
 def read_back(rendered: DataFrame) -> DataFrame:
     """What a rendered conversation says: ``turns`` (role, text) and ``loss_text``, the text under the mask."""
-    head = r"(?s)^### ((?:[^:\\]|\\.)*): "
+    head = r"(?s)^### ([^:\\]*+(?:\\.[^:\\]*+)*+): "
     parts = F.filter(F.split("formatted", END + "\n"), lambda x: x != "")
     turns = F.transform(
         parts,

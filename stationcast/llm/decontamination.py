@@ -78,7 +78,8 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
 
     ``documents`` needs ``doc_id`` and ``text``, ``items`` needs ``item_id`` and ``text``; other
     columns are ignored. Null and empty texts have no words and hit nothing, and so do items
-    without words. Items with equal text are all found. The rows of a repeated ``doc_id`` are
+    without words. Items with equal text are all found; those without an id count as one, named by an
+    empty string. The rows of a repeated ``doc_id`` are
     told apart by their text. The result also holds ``text_hash``.
     """
     parts = written(windows(items), "benchmark_windows")
@@ -128,7 +129,7 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
         .groupBy("doc_id", "text_hash")
         .agg(
             F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans"),
-            F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("items"),
+            F.array_sort(F.collect_set(F.coalesce(F.col("item_id").cast("string"), F.lit("")))).alias("items"),
         )
     )
     covered = F.expr(

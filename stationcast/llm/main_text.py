@@ -13,8 +13,10 @@ from __future__ import annotations
 
 import re
 import sys
+from collections import Counter
 from collections.abc import Iterable, Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -37,14 +39,16 @@ NEVER = frozenset(
     " dialog menu datalist".split()
 )
 NEVER_ROLES = frozenset("navigation banner complementary contentinfo search form alert dialog menu".split())
-# Parts of class names and ids that mark what is no content.
-NEVER_NAMES = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|nav\w*|menu\w*|breadcrumbs?|header|footer|sidebar"
-    r"|side|comments?|commentlist|respond|replies|disqus\w*|cookies?\w*|consent|gdpr|notices?|notification\w*|alert\w*"
-    r"|popup|modal|newsletter|subscribe\w*|signup|login|share\w*|social\w*|related|recommend\w*|widget\w*|pagination"
-    r"|toolbar|skip)(?=$|[\s_-])",
-    re.IGNORECASE,
+# Words in class names and ids, taken apart at hyphens, that mark what is no content.
+NEVER_WORDS = re.compile(
+    r"ads?|advert\w*|sponsor\w*|promo\w*|breadcrumbs?|cookies?\w*|consent|gdpr|popup|modal|newsletter|subscribe\w*"
+    r"|signup|login|shar(?:e|ing)\w*|social\w*|related|recommend\w*|pagination|comments?|commentlist|respond|replies|disqus\w*"
 )
+# These do so at the end of a name, if the part doesn't hold the page's text after all.
+LAYOUT = re.compile(r"sidebar|side|banner|nav\w*|menus?|header|footer|notices?|notifications?|alerts?|widgets?|toolbar|skip")
+# A name that begins so says what is absent or around (no-sidebar), and a header of these is a title.
+AROUND = frozenset("no not has have with without hide".split())
+TITLED = frozenset("entry post article page story content".split())
 # An open element of the first kind ends when one of its own kind or a block begins.
 SELF_CLOSING = {"p": BLOCKS, "li": {"li"}, "tr": {"tr"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}}
 SIGMA = 1.0
@@ -54,8 +58,36 @@ THRESHOLD = 0.5
 MOST = 0.6
 
 
+def _named(names: str, inside: bool) -> str | None:
+    """What class names and an id say a part is: ``never`` content, ``layout`` around it, or nothing."""
+    found = None
+    for name in names.lower().split():
+        words = re.split("[-_]+", name.strip("-_"))
+        if words[0] in AROUND:
+            continue
+        if any(map(NEVER_WORDS.fullmatch, words)):
+            return "never"
+        title = words[-1] == "header" and (inside or words[0] in TITLED)
+        if LAYOUT.fullmatch(words[-1]) and not title:
+            found = "layout"
+    return found
+
+
+class _Open(NamedTuple):
+    """An open tag: the element that holds its text, whether that is never content, and what is around it."""
+
+    tag: str
+    element: int
+    never: bool
+    inside: bool
+    part: int
+
+
 class _Blocks(HTMLParser):
-    """Gathers blocks as [element, text parts, tags, characters in links]."""
+    """Gathers blocks as [element, text parts, tags, characters in links, part].
+
+    Parts with the names of a page's layout are numbered; 0 is all the rest.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
@@ -63,18 +95,28 @@ class _Blocks(HTMLParser):
         self.leaves: set[int] = set()
         self.marked: set[int] = set()
         self.headings: dict[int, str] = {}
-        self.open = [("", 0, False)]
+        self.open = [_Open("", 0, False, False, 0)]
+        self.open_tags: Counter[str] = Counter()
+        self.parts = 0
         self.blocks: list[list] = []
         self.fresh = True
-        self.links = 0
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Sections such as ``<![if IE]>`` are comments in HTML, up to the page's end if need be."""
+        end = self.parse_bogus_comment(i, report)
+        return end if end > 0 else len(self.rawdata)
+
+    def _close(self, at: int) -> None:
+        self.open_tags.subtract(x.tag for x in self.open[at:])
+        del self.open[at:]
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag in BLOCKS:
             for i in range(len(self.open) - 1, max(0, len(self.open) - 8), -1):
-                if tag in SELF_CLOSING.get(self.open[i][0], ()):
-                    del self.open[i:]
+                if tag in SELF_CLOSING.get(self.open[i].tag, ()):
+                    self._close(i)
                     break
-                if self.open[i][0] in BLOCKS:
+                if self.open[i].tag in BLOCKS:
                     break
             self.fresh = True
         elif not self.fresh:
@@ -83,55 +125,71 @@ class _Blocks(HTMLParser):
             self.handle_data(" ")
         if tag in VOID:
             return
-        _, element, never = self.open[-1]
+        _, element, never, inside, part = self.open[-1]
+        whole = tag in ("article", "main")
         if not never:
             given = {k: v or "" for k, v in attrs}
-            inside = any(name in ("article", "main") for name, _, _ in self.open)
             never = (
                 tag in NEVER
                 or (tag == "header" and not inside)
                 or given.get("role", "").lower() in NEVER_ROLES
                 or "hidden" in given
                 or "display:none" in given.get("style", "").replace(" ", "").lower()
-                or (
-                    tag not in ("html", "body", "article", "main")
-                    and bool(NEVER_NAMES.search(f"{given.get('class', '')} {given.get('id', '')}"))
-                )
             )
+            names = f"{given.get('class', '')} {given.get('id', '')}"
+            if not whole and tag not in ("html", "body") and (kind := _named(names, inside)):
+                never |= kind == "never"
+                self.parts += 1
+                part = self.parts
+        if whole:
+            part = 0
         if tag in BLOCKS:
             self.parents.append(element)
             element = len(self.parents) - 1
             if tag not in HOLDERS:
                 self.leaves.add(element)
-            if tag in ("article", "main"):
+            if whole:
                 self.marked.add(element)
             if tag in HEADINGS:
                 self.headings[element] = tag
-        self.links += tag == "a"
-        self.open.append((tag, element, never))
+        self.open_tags[tag] += 1
+        self.open.append(_Open(tag, element, never, inside or whole, part))
 
     def handle_endtag(self, tag: str) -> None:
         if tag in BLOCKS:
             self.fresh = True
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
-                self.links -= sum(name == "a" for name, _, _ in self.open[i:])
-                del self.open[i:]
-                break
+        if self.open_tags[tag] > 0:
+            at = len(self.open) - 1
+            while self.open[at].tag != tag:
+                at -= 1
+            self._close(at)
 
     def handle_data(self, data: str) -> None:
-        _, element, never = self.open[-1]
+        _, element, never, _, part = self.open[-1]
         if never:
             return
-        if self.fresh:
+        if self.fresh or self.blocks[-1][4] != part:
             if data.isspace():
                 return
-            self.blocks.append([element, [], 1, 0])
+            self.blocks.append([element, [], 1, 0, part])
             self.fresh = False
         self.blocks[-1][1].append(data)
-        if self.links > 0:
+        if self.open_tags["a"] > 0:
             self.blocks[-1][3] += len(data)
 
+    def content(self) -> list[tuple[int, str, int, int]]:
+        """Blocks as (element, text, tags, characters in links), white space in the text made single.
+
+        Parts of the layout are left out. On a page without a marked article, one that holds most of
+        the text stays.
+        """
+        blocks = [(e, " ".join("".join(parts).split()), tags, links, part) for e, parts, tags, links, part in self.blocks]
+        said = np.zeros(self.parts + 1)
+        for _, text, _, links, part in blocks:
+            said[part] += max(0, len(text) - links)
+        most = int(said.argmax()) if not self.marked and 2 * said.max() > said.sum() else 0
+        return [block[:4] for block in blocks if block[1] and block[4] in (0, most)]
+
 
 def main_text(html: str | None) -> str:
     """The article's blocks, white space within them made single, joined by an empty line."""
@@ -140,8 +198,7 @@ def main_text(html: str | None) -> str:
     parser = _Blocks()
     parser.feed(html)
     parser.close()
-    blocks = [(e, " ".join("".join(parts).split()), tags, links) for e, parts, tags, links in parser.blocks]
-    blocks = [b for b in blocks if b[1]]
+    blocks = parser.content()
     if not blocks:
         return ""
     # Text in links counts for nothing: lists of links are menus.
@@ -166,11 +223,11 @@ def main_text(html: str | None) -> str:
         heads = np.array([name is not None for name in names]) & np.append(core[1:], False)
         whole = _held(parser.parents, elements, (core | title | heads) & said)
         article = _holder(parser, int(np.flatnonzero(whole == whole[0])[-1])) if whole[0] else dense
+    inside, close = (_within(parser.parents, top) for top in (article, dense))
     return "\n\n".join(
         text
         for (element, text, _, _), own in zip(blocks, said, strict=True)
-        if _within(parser.parents, element, article)
-        and (own or article in parser.marked or _within(parser.parents, element, dense))
+        if inside[element] and (own or article in parser.marked or close[element])
     )
 
 
@@ -191,10 +248,12 @@ def _holder(parser: _Blocks, element: int) -> int:
     return element
 
 
-def _within(parents: list[int], element: int, top: int) -> bool:
-    while element > top:
-        element = parents[element]
-    return element == top
+def _within(parents: list[int], top: int) -> list[bool]:
+    """Per element, whether it is the top one or lies in it."""
+    inside = [element == top for element in range(len(parents))]
+    for element in range(top + 1, len(parents)):
+        inside[element] = inside[parents[element]]
+    return inside
 
 
 def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -9,14 +9,20 @@ of a length are taken is decided by a seeded hash of their ids, so a rerun takes
 from __future__ import annotations
 
 import random
+import sys
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from stationcast.llm.text import BLANK_RUN, split_words, written
 
+# Ship this module's code with each task, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 WEIGHTS = (5, 2, 1)
 SHARE = 1.5
 MAX_COPIES = 2
@@ -64,20 +70,22 @@ def fit(sizes: Sequence[int], counts: Sequence[int], budget: int, seed: int = 0)
         rest -= more * sizes[i]
     # No more than `reach` is left now, as there are documents left that are at most half as long.
     budget = rest
-    # Bit k of `reached` says that some choice adds up to k words.
-    reached, steps, mask = 1, [], (1 << (budget + 1)) - 1
+    # For each number of words up to the budget, the first step that makes some choice add up to it.
+    reached, steps = np.full(budget + 1, -1, np.int32), [(0, 0)]
+    reached[0] = 0
     for i in order:
         room, part = min(counts[i] - take[i], budget // sizes[i]), 1
-        while room > 0 and not reached >> budget & 1:
+        while room > 0 and reached[budget] < 0:
             part = min(part, room)
-            steps.append((i, part, reached))
-            reached |= (reached << (part * sizes[i])) & mask
+            more = part * sizes[i]
+            reached[more:][(reached[: budget + 1 - more] >= 0) & (reached[more:] < 0)] = len(steps)
+            steps.append((i, part))
             room, part = room - part, part * 2
-    at = reached.bit_length() - 1
-    for i, part, before in reversed(steps):
-        if not before >> at & 1:
-            take[i] += part
-            at -= part * sizes[i]
+    at = int(np.flatnonzero(reached >= 0)[-1])
+    while at:
+        i, part = steps[reached[at]]
+        take[i] += part
+        at -= part * sizes[i]
     return take
 
 
@@ -130,5 +138,5 @@ def take(documents: DataFrame, **options) -> DataFrame:
     chosen = mix(documents, **options).where("copies > 0").groupBy("doc_id", "text_hash").agg(F.max("copies").alias("copies"))
     same = F.col("d.doc_id").eqNullSafe(F.col("c.doc_id")) & (F.xxhash64("d.text") == F.col("c.text_hash"))
     joined = documents.alias("d").join(chosen.alias("c"), same)
-    again = F.explode(F.sequence(F.lit(1).cast("long"), F.col("c.copies"))).alias("_copy")
-    return joined.select("d.*", again).drop("_copy")
+    again = F.explode(F.sequence(F.lit(1).cast("long"), F.col("c.copies"))).alias("copy")
+    return joined.select(F.struct("d.*").alias("row"), again).select("row.*")

@@ -282,6 +282,6 @@ def group(documents: DataFrame) -> DataFrame:
 def remove(documents: DataFrame) -> DataFrame:
     """One document of each group, with all its columns; of rows that repeat an id and text, one stays."""
     kept = group(documents).where("kept").select("doc_id", "text_hash").distinct().alias("k")
-    named = documents.withColumn("_text_hash", F.xxhash64("text")).alias("d")
-    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d._text_hash") == F.col("k.text_hash"))
-    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "_text_hash"]).drop("_text_hash")
+    named = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), F.struct("*").alias("row")).alias("d")
+    same = F.col("d.doc_id").eqNullSafe(F.col("k.doc_id")) & (F.col("d.text_hash") == F.col("k.text_hash"))
+    return named.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text_hash"]).select("row.*")

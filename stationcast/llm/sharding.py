@@ -40,22 +40,23 @@ def _per_parent(parent: Column, options: list[Column]) -> Column:
 def with_shard(documents: DataFrame, shards: int, name: str = "shard", key: str = "doc_id") -> DataFrame:
     """Adds the shard (0 to ``shards`` - 1), which only the key and the number of shards decide.
 
-    Shards weigh the same. A null key is a key like any other.
+    Shards weigh the same. A null key is a key like any other. A column of that name is replaced.
+    One more shard takes documents only into itself if it opens a region (17 after 16); within a
+    region it changes the weights of two levels, and about one in twenty documents also moves
+    between the shards beside it.
     """
     region_size = RACKS_PER_REGION * SHARDS_PER_RACK
     regions = [min(region_size, shards - at) for at in range(0, shards, region_size)]
     racks = [[min(SHARDS_PER_RACK, n - at) for at in range(0, n, SHARDS_PER_RACK)] for n in regions]
-    k, region, rack = F.col(key), F.col("_region"), F.col("_rack")
+    k, region, rack = F.col("key"), F.col("region"), F.col("rack")
     in_region = _per_parent(region, [_drawn(k, "rack", own, F.lit(r)) for r, own in enumerate(racks)])
     flat = [(r, i, n) for r, own in enumerate(racks) for i, n in enumerate(own)]
     place = region * RACKS_PER_REGION + rack
     in_rack = _per_parent(place, [_drawn(k, "shard", [1] * n, F.lit(r * RACKS_PER_REGION + i)) for r, i, n in flat])
-    return (
-        documents.withColumn("_region", _drawn(k, "region", regions))
-        .withColumn("_rack", in_region)
-        .withColumn(name, (place * SHARDS_PER_RACK + in_rack).cast("int"))
-        .drop("_region", "_rack")
-    )
+    own = [F.col(f"row.`{c}`") for c in documents.columns if c != name]
+    drawn = documents.select(F.struct("*").alias("row"), F.col(key).alias("key"))
+    drawn = drawn.withColumn("region", _drawn(k, "region", regions)).withColumn("rack", in_region)
+    return drawn.select(*own, (place * SHARDS_PER_RACK + in_rack).cast("int").alias(name))
 
 
 def with_slot(rows: DataFrame, *order: str) -> DataFrame:

@@ -51,7 +51,7 @@ class _Known(dict):
     def __init__(self, vocabulary: dict[str, int]) -> None:
         super().__init__()
         self.vocabulary = vocabulary
-        self.starts = {t[: STEMS[0]].rstrip("-") for t in vocabulary}
+        self.starts = {t[: STEMS[0]].rstrip(PUNCTUATION) for t in vocabulary}
 
     def __missing__(self, word: str) -> tuple[int, ...]:
         if len(self) >= MAX_KNOWN:
