@@ -71,8 +71,8 @@ def model_values(
     )
 
 
-def render(values: DataFrame, coordinates: DataFrame, zone: str | Column = "UTC") -> DataFrame:
-    """Report columns from wide daily values: coordinates, label, rounding, local date."""
+def render(values: DataFrame, coordinates: DataFrame, zone: str | Column = "UTC", *keep: str) -> DataFrame:
+    """Report columns from wide daily values: coordinates, label, rounding, local date, and columns to keep."""
     joined = values.join(coordinates, "station", "left")
     if isinstance(zone, str) and zone == "UTC":
         local = utc_midnight_iso(F.col("date"))
@@ -95,6 +95,7 @@ def render(values: DataFrame, coordinates: DataFrame, zone: str | Column = "UTC"
         F.col("_pressure").alias("pressure"),
         F.col("_humidity").alias("humidity"),
         "date",
+        *keep,
     )
 
 
