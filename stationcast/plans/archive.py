@@ -115,7 +115,9 @@ def climate_regions(spark: SparkSession, data_dir: str, k: int = REGIONS) -> Dat
     kinds = profiles.select("profile").distinct().limit(k).count()
     if kinds < 2:
         return profiles.select("station", F.lit(1).alias("region"), F.lit(0.0).alias("distance"))
-    vectors = profiles.select("station", "profile", array_to_vector("profile").alias("features")).persist()
+    # Every round of the clustering is a job of its own, so profiles lie in no more parts than there are cores.
+    vectors = profiles.coalesce(spark.sparkContext.defaultParallelism)
+    vectors = vectors.select("station", "profile", array_to_vector("profile").alias("features")).persist()
     models = [KMeans(k=kinds, seed=seed, maxIter=300, tol=1e-9).fit(vectors) for seed in range(STARTS)]
     best = min(models, key=lambda model: model.summary.trainingCost)
     centres = F.array(*[F.array(*map(F.lit, c.tolist())) for c in best.clusterCenters()])
