@@ -76,7 +76,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     known = toxicity.hashed_sample(labels.where(F.col("toxic").isNotNull()), "doc_id", toxicity.MAX_EXAMPLES)
     found = toxicity.judge(documents, toxicity.learn(documents.join(known, "doc_id")))
     predicted = (F.col("score") >= TOXIC_FROM).cast("int")
-    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "score", predicted.alias("predicted"), "nearest")
+    return found.select("doc_id", _held_out(4, 2).alias("held_out"), "score", predicted.alias("predicted"), "nearest", "evidence")
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ examples use far more often than chance form the vocabulary. The examples' posti
 and each block knows the highest weight of every term, which bounds the cosine of all of its
 examples; blocks that can't reach the nearest ones found so far are skipped, so the result is the
 same as a comparison with every example. The neighbours vote with their cosine, next to a prior
-vote for the rate among examples without any term.
+vote for the rate among examples without any term; the nearest of them are given as evidence.
 """
 
 from __future__ import annotations
@@ -32,6 +32,8 @@ MIN_EXAMPLES = 5
 MIN_DEVIATIONS = 6.0
 STEMS = (3, 4, 5)
 NEIGHBOURS = 15
+# So many of a text's nearest examples are named.
+EVIDENCE = 3
 PRIOR = 1.0
 BLOCK = 64
 READ_TOGETHER = 8
@@ -129,23 +131,24 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 class Model:
     """The vocabulary, its weights and the indexed examples."""
 
-    def __init__(self, idf: dict[str, float], examples: Sequence[tuple[str, int]]) -> None:
+    def __init__(self, idf: dict[str, float], examples: Sequence[tuple[str, int, int | None]]) -> None:
         self.vocabulary = {t: i for i, t in enumerate(idf)}
         self.idf = list(idf.values())
         known = _Known(self.vocabulary)
-        vectors = [vector(text, known, self.idf) for text, _ in examples]
-        plain = [label for v, (_, label) in zip(vectors, examples, strict=True) if not v]
+        vectors = [vector(text, known, self.idf) for text, _, _ in examples]
+        plain = [label for v, (_, label, _) in zip(vectors, examples, strict=True) if not v]
         self.prior = (sum(plain) + 0.5) / (len(plain) + 10)
-        pairs = [(v, label) for v, (_, label) in zip(vectors, examples, strict=True) if v]
-        self.labels = [label for _, label in pairs]
-        self.index = BlockIndex([v for v, _ in pairs], max(1, len(self.idf)))
+        indexed = [(v, label, name) for v, (_, label, name) in zip(vectors, examples, strict=True) if v]
+        self.labels = [label for _, label, _ in indexed]
+        self.names = [name for _, _, name in indexed]
+        self.index = BlockIndex([v for v, _, _ in indexed], max(1, len(self.idf)))
 
-    def score(self, query: tuple[tuple[int, float], ...]) -> tuple[float, float]:
-        """The share of toxic votes, and the cosine of the nearest example."""
+    def score(self, query: tuple[tuple[int, float], ...]) -> tuple[float, float, list[int | None]]:
+        """The share of toxic votes, the cosine of the nearest example, and the nearest ones' ids."""
         near = self.index.nearest(query)
         votes = sum(c for c, _ in near) + PRIOR
         toxic = sum(c * self.labels[i] for c, i in near) + PRIOR * self.prior
-        return toxic / votes, near[0][0] if near else 0.0
+        return toxic / votes, near[0][0] if near else 0.0, [self.names[i] for _, i in near[:EVIDENCE]]
 
 
 def learn(labelled: DataFrame) -> Model:
@@ -173,13 +176,13 @@ def learn(labelled: DataFrame) -> Model:
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(texts, pa.string()), batch.column(2)], ["doc_id", "text", "toxic"])
 
     short = rows.mapInArrow(reduced, rows.schema).orderBy("doc_id", "text").collect()
-    return Model(idf, [(r["text"], r["toxic"]) for r in short])
+    return Model(idf, [(r["text"], r["toxic"], r["doc_id"]) for r in short])
 
 
 def judge(documents: DataFrame, model: Model) -> DataFrame:
-    """Per document: ``score`` (0 to 1, higher: more likely toxic) and ``nearest``, the best cosine.
+    """Per document: ``score`` (0 to 1, higher: more likely toxic), ``nearest``, the best cosine, and ``evidence``.
 
-    A text without any term of the vocabulary, a null or an empty one gets the prior.
+    The evidence is the ids of the nearest examples, nearest first. A text without any term of the vocabulary, a null or an empty one gets the prior.
     """
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -193,7 +196,8 @@ def judge(documents: DataFrame, model: Model) -> DataFrame:
                         scores.clear()
                     scores[query] = model.score(query)
                 found.append(scores[query])
-            columns = [pa.array([f[k] for f in found], pa.float64()) for k in range(2)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "nearest"])
+            kinds = (pa.float64(), pa.float64(), pa.list_(pa.int64()))
+            columns = [pa.array([f[k] for f in found], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "score", "nearest", "evidence"])
 
-    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, score double, nearest double")
+    return documents.select("doc_id", "text").mapInArrow(rows, "doc_id long, score double, nearest double, evidence array<long>")
