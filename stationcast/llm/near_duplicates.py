@@ -35,8 +35,8 @@ FIRST_LEADERS = 8
 # Each round reads and shuffles all texts once more, so a key gets this many times more leaders in the next.
 MORE_LEADERS = 64
 # Of the 40 minimum hashes, equal documents share all and those as similar as 0.75 share 30.
-# Fewer than 21 equal ones happen to them once in about 4,300 cases, and rule a pair out.
-MAX_DIFFERENT = 19
+# Fewer than 17 equal ones happen to them once in about 1,220,000 cases, and rule a pair out.
+MAX_DIFFERENT = 23
 # Cells of a set's parity map, as 64-bit longs.
 PARITY_LONGS = 4
 # Documents handled together, and words whose hashes are remembered.
