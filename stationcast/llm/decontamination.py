@@ -6,9 +6,11 @@ so it is enough to join on one of them, the one that occurs least often in the d
 window's prefix. The places found that way are bounded by the shingle's position in the window
 and by the ends of the text, and then compared with the window word for word.
 
-A bit map of fixed size, set from the hashes of the items' shingles, picks the places in the
-texts that can match at all, so only those are shuffled. It holds no more than ``MAP_BITS`` bits
-however large the benchmark is; a fuller map lets more places through, and never fewer.
+A bit map, set from the hashes of the items' shingles and sized by their number, picks the places
+in the texts that can match at all, so only those are shuffled. All shingles of a window follow each
+other in a text that holds it, so only runs of places that are in the map and at least as long as a
+window count. A map of ``MAX_MAP_BITS`` bits that is half full, at about 12 million different
+shingles, still rules out 98 of 100 places by chance; a fuller one lets more through, never fewer.
 """
 
 from __future__ import annotations
@@ -20,7 +22,11 @@ from stationcast.llm.text import lower_ascii, split_words, written
 
 WINDOW = 10
 SHINGLE = 3
-MAP_BITS = 1 << 20
+# Bits of the map for each different shingle, and in all.
+BITS_PER_SHINGLE = 8
+MAX_MAP_BITS = 1 << 24
+# Windows of full length are one kind; shorter items are of the kind of their shingles' length.
+FULL = 0
 # Everything that is no letter, no digit and plain ASCII.
 SEPARATORS = "[\\x00-\\x2F\\x3A-\\x60\\x7B-\\x7F]+"
 
@@ -36,41 +42,54 @@ def _shingles(size: int) -> str:
 
 
 def windows(items: DataFrame) -> DataFrame:
-    """``item_id``, ``start``, ``size`` of its shingles and ``words`` of every window of the items."""
+    """``item_id``, ``start``, ``words`` and ``kind`` of every window of the items."""
     cut = items.select("item_id", _words("text").alias("_words")).withColumn("_n", F.size("_words")).where("_n > 0")
     starts = F.explode(F.sequence(F.lit(0), F.greatest(F.col("_n") - WINDOW, F.lit(0)))).alias("start")
     each = cut.select("item_id", "_words", starts)
     words = F.slice("_words", F.col("start") + 1, F.lit(WINDOW))
-    return each.select("item_id", "start", words.alias("words")).withColumn(
-        "size", F.least(F.lit(SHINGLE), F.size("words"))
-    )
+    kind = F.when(F.size("words") == WINDOW, FULL).otherwise(F.least(F.lit(SHINGLE), F.size("words")))
+    return each.select("item_id", "start", words.alias("words")).withColumn("kind", kind)
 
 
-def _window_shingles(parts: DataFrame, size: int) -> DataFrame:
+def _window_shingles(parts: DataFrame, kind: int) -> DataFrame:
+    size = kind or SHINGLE
     hashes = F.expr(_shingles(size).replace("_words", "words"))
     within = F.posexplode(F.slice(hashes, F.lit(1), F.size("words") - size + 1)).alias("offset", "hash")
-    return parts.where(F.col("size") == size).select("item_id", "start", "words", within)
+    return parts.where(F.col("kind") == kind).select("item_id", "start", "kind", "words", within)
 
 
-def _bit_map(shingles: DataFrame) -> str:
-    """SQL for an array of longs in which the bits of all hashes are set."""
-    place = F.col("hash").bitwiseAND(F.lit(MAP_BITS - 1))
-    bits = shingles.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, int(hash & 63))").alias("bit"))
-    cells = ["0"] * (MAP_BITS // 64)
-    for row in bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect():
+def _bit_map(shingles: DataFrame) -> tuple[str, int]:
+    """SQL for an array of longs in which the bits of all hashes are set, and its number of bits."""
+    wanted = BITS_PER_SHINGLE * shingles.select(F.approx_count_distinct("hash")).first()[0]
+    bits = min(MAX_MAP_BITS, max(1 << 10, 1 << wanted.bit_length()))
+    place = F.col("hash").bitwiseAND(F.lit(bits - 1))
+    each = shingles.select(F.shiftright(place, 6).alias("at"), F.expr("shiftleft(1L, int(hash & 63))").alias("bit"))
+    cells = ["0"] * (bits // 64)
+    for row in each.groupBy("at").agg(F.bit_or("bit").alias("bits")).collect():
         cells[row["at"]] = str(row["bits"])
-    return f"cast(split('{','.join(cells)}', ',') as array<bigint>)"
+    return f"cast(split('{','.join(cells)}', ',') as array<bigint>)", bits
 
 
-def _places(hashes: str, bit_map: str, size: int) -> str:
-    """The places whose hash is in the map, with the words around them."""
-    seen = f"shiftright(get({bit_map}, int(shiftright(h & {MAP_BITS - 1}, 6))), int(h & 63)) & 1L"
+def _with_places(texts: DataFrame, shingles: DataFrame, kind: int) -> DataFrame:
+    """Adds ``_places<kind>``: where a window's shingles may be, with the words around them."""
+    size = kind or SHINGLE
+    run = WINDOW - SHINGLE if kind == FULL else 0
     before = WINDOW - size
-    return (
-        f"transform(array_compact(transform({hashes}, (h, i) -> if(({seen}) = 1L, i, null))), i -> named_struct("
-        f"'size', {size}, 'at', i, 'hash', get({hashes}, i), 'before', least(i, {before}),"
+    bit_map, bits = _bit_map(shingles)
+    hashes, seen, starts = f"_hashes{kind}", f"_seen{kind}", f"_starts{kind}"
+    is_set = f"shiftright(get({bit_map}, int(shiftright(h & {bits - 1}, 6))), int(h & 63)) & 1L"
+    texts = texts.withColumn(hashes, F.expr(_shingles(size)))
+    texts = texts.withColumn(seen, F.expr(f"array_compact(transform({hashes}, (h, i) -> if(({is_set}) = 1L, i, null)))"))
+    # A run starts where the place found ``run`` later is that many words on. Each place of
+    # overlapping runs is taken once.
+    texts = texts.withColumn(starts, F.expr(f"filter({seen}, (i, k) -> get({seen}, k + {run}) = i + {run})"))
+    within = f"transform({starts}, (i, k) -> sequence(i, least(i + {run}, coalesce(get({starts}, k + 1) - 1, i + {run}))))"
+    places = (
+        f"transform(flatten({within}), i -> named_struct("
+        f"'kind', {kind}, 'at', i, 'hash', get({hashes}, i), 'before', least(i, {before}),"
         f" 'words', slice(_words, greatest(i - {before}, 0) + 1, least(i, {before}) + {WINDOW})))"
     )
+    return texts.withColumn(f"_places{kind}", F.expr(places))
 
 
 def find(documents: DataFrame, items: DataFrame) -> DataFrame:
@@ -83,16 +102,12 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
     told apart by their text. The result also holds ``text_hash``.
     """
     parts = written(windows(items), "benchmark_windows")
-    sizes = [r["size"] for r in parts.select("size").distinct().collect()]
+    kinds = sorted(r["kind"] for r in parts.select("kind").distinct().collect())
     texts = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), _words("text").alias("_words"))
-    found = F.array()
     shingles = None
-    for size in sorted(sizes):
-        own = _window_shingles(parts, size)
-        texts = texts.withColumn(f"_hashes{size}", F.expr(_shingles(size)))
-        places = F.expr(_places(f"_hashes{size}", _bit_map(own), size))
-        found = places if shingles is None else F.concat(found, places)
-        own = own.withColumn("size", F.lit(size))
+    for kind in kinds:
+        own = _window_shingles(parts, kind)
+        texts = _with_places(texts, own, kind)
         shingles = own if shingles is None else shingles.unionByName(own)
     if shingles is None:
         none = texts.select("doc_id", "text_hash", F.size("_words").cast("long").alias("n_words"))
@@ -100,6 +115,7 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
             "*", F.lit(0).cast("long").alias("n_hit"), F.lit(0).cast("long").alias("n_items"),
             F.array().cast("array<string>").alias("items"),
         )
+    found = F.concat(*[F.col(f"_places{kind}") for kind in kinds])
     counted = written(
         texts.select("doc_id", "text_hash", F.size("_words").cast("long").alias("n_words"), found.alias("places")),
         "benchmark_places",
@@ -107,13 +123,13 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
     places = counted.where(F.size("places") > 0).select("doc_id", "text_hash", F.inline("places"))
 
     # The prefix of a window is its rarest shingle; neighbouring windows often share it.
-    seen = places.groupBy("size", "hash").count()
+    seen = places.groupBy("kind", "hash").count()
     rarity = F.struct(F.coalesce("count", F.lit(0)), "hash", "offset")
     prefixes = (
-        shingles.join(seen, ["size", "hash"], "left")
-        .groupBy("item_id", "start", "size", "words")
+        shingles.join(seen, ["kind", "hash"], "left")
+        .groupBy("item_id", "start", "kind", "words")
         .agg(F.min(rarity).alias("first"))
-        .groupBy("size", F.col("first.hash").alias("hash"), "item_id", (F.col("start") + F.col("first.offset")).alias("_"))
+        .groupBy("kind", F.col("first.hash").alias("hash"), "item_id", (F.col("start") + F.col("first.offset")).alias("_"))
         .agg(F.collect_list(F.struct(F.col("first.offset").alias("offset"), F.col("words").alias("window"))).alias("near"))
         .drop("_")
     )
@@ -123,7 +139,7 @@ def find(documents: DataFrame, items: DataFrame) -> DataFrame:
         " x -> named_struct('start', at - x.offset, 'stop', at - x.offset + size(x.window)))"
     )
     hits = (
-        places.join(prefixes, ["size", "hash"])
+        places.join(prefixes, ["kind", "hash"])
         .select("doc_id", "text_hash", "item_id", matches.alias("spans"))
         .where(F.size("spans") > 0)
         .groupBy("doc_id", "text_hash")
