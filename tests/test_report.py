@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.plans import report, requests
 from stationcast.plans.sql_surface import sql_report_surface
+from stationcast.sources import sinks
 from stationcast.sources.sinks import compact_text, plain_double, publish, write_delimited
 
 
@@ -59,6 +60,20 @@ def test_compaction_keeps_source(spark, scratch):
     assert 1 <= len(files) <= 2
 
 
+def test_many_tasks_merge_one_file(spark, scratch, monkeypatch):
+    monkeypatch.setattr(sinks, "PIECE_BYTES", 500)
+    src, dst = (os.path.join(scratch, x) for x in ("parts", "one"))
+    spark.range(1000).selectExpr("concat('é', id) as value").repartition(3).write.text(src)
+    spark.sparkContext.setJobGroup("merge", "merge")
+    lines = compact_text(spark, src, dst)
+    spark.sparkContext.setJobGroup("read", "read")
+    assert sorted(r.line for r in lines.collect()) == sorted(f"é{i}" for i in range(1000))
+    assert len(glob.glob(f"{dst}/part-*")) == 1
+    tracker = spark.sparkContext.statusTracker()
+    stages = [tracker.getStageInfo(i) for j in tracker.getJobIdsForGroup("merge") for i in tracker.getJobInfo(j).stageIds]
+    assert max(x.numTasks for x in stages) >= 10
+
+
 def test_requests_report(spark, data_root):
     data_dir = f"{data_root}/sf0.01"
     checked = {r.request_id: r for r in requests.validate_forecast_requests(spark, data_dir).collect()}
