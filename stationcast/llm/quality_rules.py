@@ -31,11 +31,9 @@ MAX_CLASS_DISTANCE = 0.2
 WITHIN_LIMIT = 0.999
 # With fewer words than this, the share of single words says little.
 MIN_WORDS_FOR_SHARES = 100
-# Common words of each language at most, the part of its texts that each must make up, and about
-# how many of its different texts they are chosen from.
+# Common words of each language at most, and the part of its texts that each must make up.
 COMMON_WORDS = 5
 MIN_SHARE = 0.005
-CHOSEN_FROM = 5000
 
 
 class Reference(NamedTuple):
@@ -66,25 +64,25 @@ def _doubles(values: list[float]) -> Column:
 def common_words(documents: DataFrame) -> dict[str, list[str]]:
     """Per value of ``lang``, the words with a letter that make up most of its texts, most common first.
 
-    A language without words that are common enough has none. A word's share of each text counts alike, however long the text is, and copies of a text count
-    once. Languages with more than ``CHOSEN_FROM`` texts use about so many, chosen by their hash.
+    A language without words that are common enough has none. Every text counts. A word's share of each text counts alike, however long the text is, and copies
+    of a text count once.
     """
     marked = documents.where("lang is not null and text is not null").select("lang", "text", F.xxhash64("text").alias("_hash"))
-    sizes = marked.groupBy("lang").agg(F.approx_count_distinct("_hash").alias("n")).collect()
-    if not sizes:
-        return {}
-    parts = {r["lang"]: F.lit(min(1 << 20, (CHOSEN_FROM << 20) // max(1, r["n"]))) for r in sizes}
-    chosen = marked.where(F.pmod("_hash", F.lit(1 << 20)) < _by_language(parts)).dropDuplicates(["lang", "_hash"])
-    cut = chosen.select("lang", split_words(F.col("text")).alias("_words"))
+    copies = marked.groupBy("lang", "_hash").agg(F.count(F.lit(1)).alias("copies")).where("copies > 1")
+    # Written, so that Spark knows how few they are and leaves the texts where they lie.
+    both = marked.join(written(copies, "quality_copies"), ["lang", "_hash"], "left")
+    cut = both.select("lang", F.coalesce("copies", F.lit(1)).alias("copies"), split_words(F.col("text")).alias("_words"))
     # Whole numbers, so that the sum doesn't depend on the order of rows.
     share = F.try_divide(F.lit(1 << 30), F.size("_words")).cast("long").alias("share")
-    each = cut.select("lang", share, F.explode("_words").alias("word"))
-    shares = written(each.groupBy("lang", "word").agg(F.sum("share").alias("share")), "quality_words")
+    each = cut.select("lang", "copies", share, F.explode("_words").alias("word"))
+    # Each copy adds the same, so the sum over texts with equally many copies divides evenly.
+    summed = each.groupBy("lang", "word", "copies").agg(F.sum("share").alias("share"))
+    shares = written(summed.groupBy("lang", "word").agg(F.sum(F.expr("share div copies")).alias("share")), "quality_words")
     enough = shares.groupBy("lang").agg((F.sum("share") * MIN_SHARE).alias("enough"))
     common = shares.where(F.col("word").rlike("\\p{L}")).join(enough, "lang").where("share >= enough")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("share"), "word"))
     first = common.withColumn("rank", rank).where(F.col("rank") <= COMMON_WORDS)
-    found: dict[str, list[str]] = {r["lang"]: [] for r in sizes}
+    found: dict[str, list[str]] = {r["lang"]: [] for r in marked.select("lang").distinct().collect()}
     for row in first.orderBy("lang", "rank").collect():
         found[row["lang"]].append(row["word"])
     return found
