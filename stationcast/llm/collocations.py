@@ -5,7 +5,8 @@ frequent ones of each length are ranked by how often they occur, and a phrase on
 the pair of a phrase's rank and a word's rank. Pairs of low ranks make up most of a text. The square of all
 pairs is cut into tiles; a tile with many pairs is counted by direct addresses, one cell for each
 pair, and what lies in the others is sorted. Ranks are given to so many phrases as fit into a
-task's memory. If there are more, the pairs that hold one without a rank are counted by their text.
+task's memory. If there are more, a bit map tells them from the rare ones, and the pairs that hold one
+are counted by their text.
 """
 
 from __future__ import annotations
@@ -13,8 +14,8 @@ from __future__ import annotations
 import sys
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import repeat
 from typing import NamedTuple
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
@@ -35,6 +36,8 @@ UNKNOWN = "und"
 MOST_PERCENT = 80
 # Phrases of one length that get a rank.
 MAX_RANKED = 1 << 20
+# Bits of the map of frequent phrases (a prime number, so that remainders spread evenly).
+PLACES = 67_108_859
 # Ranks on one side of a tile, and how many pairs make it worth a cell for each possible one.
 TILE = 1024
 DENSE = TILE * TILE // 8
@@ -51,11 +54,14 @@ RARE, UNRANKED = -1, -2
 
 
 class Ranks(NamedTuple):
-    """The ranked phrases of one length, by the pair that makes each, and whether others are frequent."""
+    """The ranked phrases of one length, by the pair that makes each.
+
+    If others are frequent too, ``others`` is a bit map of all frequent pairs.
+    """
 
     pairs: np.ndarray
     ranks: np.ndarray
-    more: bool
+    others: np.ndarray | None
 
 
 def words_of(texts: list[bytes]) -> list[bytes]:
@@ -97,7 +103,8 @@ def _word_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts.clear()
 
     for lang, words in _blocks(batches):
-        counts[lang].update(words)
+        values, times = pa.array(words, pa.binary()).value_counts().flatten()
+        counts[lang].update(dict(zip(values.to_pylist(), times.to_pylist(), strict=True)))
         if sum(map(len, counts.values())) > GATHERED // 4:
             yield from rows()
     yield from rows()
@@ -114,15 +121,48 @@ def longer(phrases: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return first << 32 | last & 0xFFFFFFFF, known
 
 
+def bit_map(keys: DataFrame) -> np.ndarray:
+    """A map in which the bit of each ``key`` (a long from 0) is set; other keys rarely meet one."""
+    place = F.col("key") % PLACES
+    bits = keys.select(F.shiftright(place, 6).alias("at"), F.expr(f"shiftleft(1L, int(key % {PLACES} & 63))").alias("bit"))
+    cells = np.zeros(PLACES // 64 + 1, np.int64)
+    found = bits.groupBy("at").agg(F.bit_or("bit").alias("bits")).toArrow()
+    cells[found["at"].to_numpy()] = found["bits"].to_numpy()
+    return cells
+
+
+def is_set(cells: np.ndarray, keys: np.ndarray) -> np.ndarray:
+    """Whether the bits of these keys are set."""
+    place = keys % PLACES
+    return (cells[place >> 6] >> (place & 63) & 1).astype(bool)
+
+
+def word_ranks(words: list[bytes], ranks: dict[bytes, int], others: np.ndarray | None) -> np.ndarray:
+    """The rank of each word. Each different word is looked up once."""
+    coded = pa.array(words, pa.binary()).dictionary_encode()
+    distinct = coded.dictionary.to_pylist()
+    found = np.fromiter((ranks.get(w, UNRANKED) for w in distinct), np.int64, len(distinct))
+    missing = np.flatnonzero(found == UNRANKED)
+    if others is None:
+        found[missing] = RARE
+    else:
+        keys = np.fromiter((crc32(distinct[i]) for i in missing), np.int64, len(missing))
+        found[missing[~is_set(others, keys)]] = RARE
+    return found[coded.indices.to_numpy()]
+
+
 def rank_of(pairs: np.ndarray, known: np.ndarray, level: Ranks) -> np.ndarray:
     """The ranks of such phrases."""
-    if not len(level.pairs):
-        found = np.full(len(pairs), UNRANKED)
-    else:
+    found = np.full(len(pairs), RARE)
+    if len(level.pairs):
         at = np.minimum(np.searchsorted(level.pairs, pairs), len(level.pairs) - 1)
-        found = np.where(level.pairs[at] == pairs, level.ranks[at], UNRANKED)
-    found = np.where(known >= 0, found, known)
-    return found if level.more else np.where(found == UNRANKED, RARE, found)
+        found = np.where(level.pairs[at] == pairs, level.ranks[at], RARE)
+    found[known < 0] = RARE
+    if level.others is not None:
+        missing = np.flatnonzero((found == RARE) & (known >= 0))
+        found[missing[is_set(level.others, pairs[missing])]] = UNRANKED
+        found[known == UNRANKED] = UNRANKED
+    return found
 
 
 def pair_counts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -142,16 +182,25 @@ def pair_counts(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return np.concatenate([*found, rest]), np.concatenate([*counts, times])
 
 
-def _count(texts: DataFrame, words: dict[str, dict[bytes, int]], more_words: bool, levels: list[Ranks]) -> DataFrame:
+def _by_language(ranked: pa.Table) -> dict[str, dict[bytes, int]]:
+    """Each language's words with their ranks, from all words in order of rank."""
+    words = defaultdict(lambda: {END: RARE})
+    for rank, (lang, word) in enumerate(zip(ranked["lang"].to_pylist(), ranked["phrase"].to_pylist(), strict=True)):
+        words[lang][word.encode()] = rank
+    return words
+
+
+def _count(texts: DataFrame, ranked: pa.Table, more_words: np.ndarray | None, levels: list[Ranks]) -> DataFrame:
     """How often each phrase occurs that is one word longer than those of the last level.
 
     Phrases with ranked parts come as a ``pair`` of ranks, the others as ``lang`` and ``phrase``.
     """
     size = len(levels) + 2
-    unknown = UNRANKED if more_words else RARE
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         gathered, held, others = [], 0, defaultdict(Counter)
+        # Made here from Arrow columns, which take the driver far less memory.
+        words = _by_language(ranked)
 
         def counted() -> Iterator[pa.RecordBatch]:
             pairs, times = pair_counts(np.concatenate([np.empty(0, np.int64), *gathered]))
@@ -163,7 +212,7 @@ def _count(texts: DataFrame, words: dict[str, dict[bytes, int]], more_words: boo
             others.clear()
 
         for lang, own in _blocks(batches):
-            ranks = np.fromiter(map(words.get(lang, {END: RARE}).get, own, repeat(unknown)), np.int64, len(own))
+            ranks = word_ranks(own, words[lang], more_words)
             phrases = ranks
             for level in levels:
                 phrases = rank_of(*longer(phrases, ranks), level)
@@ -194,26 +243,28 @@ def frequent_phrases(documents: DataFrame, min_count: int = MIN_COUNT, max_ranke
     totals = counts.where(F.col("phrase").isNull()).select("lang", "n")
     # Ranked words and phrases have their pair of ranks, which for a word means nothing.
     level = counts.where(F.col("phrase").isNotNull()).select("lang", "phrase", "n", F.lit(0).cast("long").alias("pair"))
-    spark, found, levels, words = documents.sparkSession, [], [], {}
+    spark, found, levels = documents.sparkSession, [], []
     for size in range(1, LONGEST + 1):
         found.append(level.select("lang", "phrase", F.lit(size).alias("size"), "n"))
         if size == LONGEST:
             break
-        top = level.where(F.col("pair").isNotNull()).orderBy(F.desc("n"), "lang", "phrase").limit(max_ranked).toArrow()
-        more = level.count() > len(top)
+        # Only words go through the driver as texts, longer phrases as their pairs.
+        own = ["lang", "phrase"] if size == 1 else ["pair"]
+        top = level.where(F.col("pair").isNotNull()).orderBy(F.desc("n"), *own).limit(max_ranked).select(*own).toArrow()
+        key = F.crc32(F.col("phrase").cast("binary")) if size == 1 else F.col("pair")
+        more = bit_map(level.where("pair is not null").select(key.alias("key"))) if level.count() > len(top) else None
         ranks = np.arange(len(top))
+        names = spark.createDataFrame(top.append_column("rank", pa.array(ranks)))
         if size == 1:
-            for name, word, rank in zip(top["lang"].to_pylist(), top["phrase"].to_pylist(), ranks.tolist(), strict=True):
-                words.setdefault(name, {END: RARE})[word.encode()] = rank
-            more_words = more
+            ranked_words, more_words = top.combine_chunks(), more
         else:
             pairs = top["pair"].to_numpy()
             order = np.argsort(pairs)
             levels.append(Ranks(pairs[order], ranks[order], more))
-        names = spark.createDataFrame(top.select(["lang", "phrase"]).append_column("rank", pa.array(ranks)))
+            names = level.join(names, "pair")
         first = names.select(F.col("rank").alias("left"), F.col("lang").alias("own"), F.col("phrase").alias("start"))
         last = names.select(F.col("rank").alias("right"), F.col("phrase").alias("end")) if size == 1 else last
-        counted = written(_count(texts, words, more_words, levels).where(F.col("n") >= min_count), "frequent_phrases")
+        counted = written(_count(texts, ranked_words, more_words, levels).where(F.col("n") >= min_count), "frequent_phrases")
         ranked = counted.where(F.col("pair").isNotNull())
         ranked = ranked.select("pair", "n", F.shiftright("pair", 32).alias("left"), F.col("pair").bitwiseAND(0xFFFFFFFF).alias("right"))
         ranked = ranked.join(first, "left").join(last, "right")
