@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from stationcast.operators import arima
 from stationcast.operators.arima import THETA_GRID, _recursion, fit_block, fit_series
 
 
@@ -213,3 +214,15 @@ def test_backtest_bands_add_up(spark, data_root):
     assert {r.days_ahead for r in bands} <= {"01-07", "08-30", "31+"}
     for m in {r.measure for r in per_series}:
         assert sum(r.n_compared for r in bands if r.measure == m) == sum(r.n_compared for r in per_series if r.measure == m)
+
+
+def test_few_thetas_are_left_to_compare():
+    """The thetas that are clearly worse are ruled out, and never the best one."""
+    noise = np.random.default_rng(5).normal(size=(40, 300))
+    y = noise.copy()
+    for t in range(1, 300):
+        y[:, t] += 0.6 * y[:, t - 1] + 0.3 * noise[:, t - 1]
+    near = arima._near_best(y - y.mean(axis=1, keepdims=True))
+    theta = arima.fit_block(y, 0)[2]
+    assert near.sum(axis=1).max() <= 5
+    assert near[np.arange(40), np.searchsorted(arima.THETA_GRID, theta - 0.001)].all()
