@@ -120,15 +120,16 @@ def network_daily_means(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_7day_means(spark: SparkSession, data_dir: str) -> DataFrame:
     """Seven-day trailing mean and count of non-null aligned values per series."""
-    long = to_long(_filled(spark, data_dir, None))
-    w = Window.partitionBy("station", "measure").orderBy("date").rowsBetween(-6, 0)
-    return long.select(
+    w = Window.partitionBy("station").orderBy("date").rowsBetween(-6, 0)
+    means = [F.struct(F.lit(m).alias("measure"), F.col(f"{m}_mean").alias("mean_7d"), F.col(f"{m}_n").alias("n_values")) for m in MEASURES]
+    # All four measures in one pass over a station's days.
+    days = _filled(spark, data_dir, None).select(
         "station",
-        "measure",
         "date",
-        F.avg("value").over(w).alias("mean_7d"),
-        F.count("value").over(w).cast("int").alias("n_values"),
+        *[F.avg(m).over(w).alias(f"{m}_mean") for m in MEASURES],
+        *[F.count(m).over(w).cast("int").alias(f"{m}_n") for m in MEASURES],
     )
+    return days.select("station", "date", F.inline(F.array(*means))).select("station", "measure", "date", "mean_7d", "n_values")
 
 
 def temperature_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:

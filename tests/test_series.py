@@ -2,6 +2,7 @@
 
 import datetime as dt
 
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from stationcast.operators.series import daily_means, explode_series, fill_daily, gap_runs, to_long
@@ -141,3 +142,12 @@ def test_fill_matches_numpy_on_random_series(spark):
             want = numpy_fill(vals, mode)
             for a, b in zip(got[station], want):
                 assert (a is None and b is None) or a == pytest.approx(b, rel=1e-12)
+
+
+def test_long_rows_stay_in_their_stations_partition(spark):
+    """A window over each series needs no second shuffle after the stations were dealt out."""
+    wide = spark.createDataFrame([("S", dt.date(2010, 1, 1), 1.0, 2.0, 3.0, None)], "station string, date date, pressure double, humidity double, temp double, rain double")
+    long = to_long(wide.repartition(4, "station"))
+    assert [(r.measure, r.value) for r in long.collect()] == [("pressure", 1.0), ("humidity", 2.0), ("temp", 3.0), ("rain", None)]
+    summed = long.withColumn("total", F.sum("value").over(Window.partitionBy("station", "measure").orderBy("date")))
+    assert summed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
