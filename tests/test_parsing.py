@@ -115,3 +115,12 @@ def test_text_files_round_trip(spark, scratch):
     rows = {r.iata: r for r in stations.parse_stations(stations.read_stations(spark, st)).collect()}
     assert (rows["AAA"].longitude, rows["AAA"].altitude_m) == (170.5, None)
     assert (rows["BBB"].longitude, rows["BBB"].latitude, rows["BBB"].altitude_m) == (None, -41.0, 12.0)
+
+
+def test_plain_lines_and_padded_ones_give_the_same_reading(spark):
+    # Invented lines; each text below is put into a measure field of a plain line and of one with spaces around its day.
+    texts = ["18", "-3.5", "0018.50", "1013.2", "+7", "1e2", "5d", "0x10", "NaN", "-", "", "1.", ".5", "1.2.3", " 4 ", "1,013", "9" * 400]
+    plain, padded = ([variant(4, x).replace("\t30\t", f"\t{day}\t") for x in texts] for day in ("30", " 30 "))
+    values = [[(r.date, r.station, r.rain, r.pressure, r.temp) for r in history.readings(lines_df(spark, x)).orderBy("line_no").collect()] for x in (plain, padded)]
+    assert values[0] == values[1] and len(values[0]) == len(texts)
+    assert [v[2] for v in values[0]] == [18, -3.5, 18.5, 1013.2, 7, 100, None, None, None, None, None, 1, 0.5, None, 4, 1013, None]
