@@ -1,5 +1,6 @@
 """The daily report: shape, key, rendering, text export and compaction."""
 
+import datetime as dt
 import glob
 import os
 
@@ -133,3 +134,11 @@ def test_doubles_are_written_in_plain_digits(spark):
     ]
     assert got[-1] is None
     assert all("E" not in t and float(t) == v for t, v in zip(got[:-1], values[:-1], strict=True))
+
+
+def test_days_of_the_report_are_counted_by_month(spark):
+    # Invented report rows, with a day that comes twice and one at two offsets.
+    days = ["2010-01-01T00:00:00.000Z", "2010-01-31T00:00:00.000Z", "2010-01-31T00:00:00.000Z", "2010-02-01T00:00:00.000Z", "2010-02-01T00:00:00.000+01:00", None]
+    shape = report.report_shape(spark.createDataFrame([("A", x) for x in days] + [("B", None)], "station string, local_date string"))
+    first, last = dt.date(2010, 1, 1), dt.date(2010, 2, 1)
+    assert {tuple(r) for r in shape.collect()} == {("A", 6, 4, first, last), ("B", 1, 0, None, None)}
