@@ -92,12 +92,15 @@ def station_step_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def climate_profiles(daily: DataFrame) -> DataFrame:
     """Each station's yearly course: ``profile`` holds the mean of every measure and calendar month, standardised.
 
-    Stations that lack one of them are left out.
+    Stations that lack one of them are left out. The means are stored, since standardising takes them twice.
     """
+    spark = daily.sparkSession
     months = [(m, i) for m in MEASURES for i in range(1, 13)]
     means = [F.avg(F.when(F.month("date") == i, F.col(m))).alias(f"{m}_{i}") for m, i in months]
     names = [f"{m}_{i}" for m, i in months]
-    whole = daily.groupBy("station").agg(*means).dropna()
+    path = f"{run_dir(spark, 'climate_profiles')}/means"
+    daily.groupBy("station").agg(*means).dropna().write.parquet(path)
+    whole = spark.read.parquet(path)
     moments = [F.struct(F.avg(c).alias("mean"), F.stddev_pop(c).alias("spread")).alias(c) for c in names]
     over = whole.agg(*moments).first()
 
@@ -109,9 +112,7 @@ def climate_profiles(daily: DataFrame) -> DataFrame:
 
 def climate_regions(spark: SparkSession, data_dir: str, k: int = REGIONS) -> DataFrame:
     """Stations grouped into ``k`` regions of similar climate: ``region`` (from 1) and the ``distance`` to its mean profile."""
-    path = f"{run_dir(spark, 'climate_regions')}/profiles"
-    climate_profiles(archived_days(spark, data_dir)).write.parquet(path)
-    profiles = spark.read.parquet(path)
+    profiles = climate_profiles(archived_days(spark, data_dir))
     kinds = profiles.select("profile").distinct().limit(k).count()
     if kinds < 2:
         return profiles.select("station", F.lit(1).alias("region"), F.lit(0.0).alias("distance"))

@@ -101,3 +101,11 @@ def test_equal_stations_form_one_region(spark, scratch):
     schema = "station string, date date, pressure double, humidity double, temp double, rain double"
     spark.createDataFrame(days, schema).write.parquet(f"{scratch}/climate_archive.parquet")
     assert {tuple(r) for r in archive.climate_regions(spark, scratch).collect()} == {(f"S{i}", 1, 0.0) for i in range(3)}
+
+
+def test_profiles_take_the_monthly_means_once(spark):
+    days = [(f"S{i}", dt.date(2001, m, d), 1.0 * i, 2.0, 3.0 * m, 4.0 * d) for i in range(3) for m in range(1, 13) for d in (1, 2)]
+    daily = spark.createDataFrame(days, "station string, date date, pressure double, humidity double, temp double, rain double")
+    profiles = archive.climate_profiles(daily)
+    assert profiles.count() == 3
+    assert "Exchange" not in profiles._jdf.queryExecution().executedPlan().toString()
