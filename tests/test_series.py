@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from stationcast.operators.series import daily_means, explode_series, fill_daily, gap_runs, to_long
 from stationcast.plans import climate
+from stationcast.plans.report import filled_history
 
 D0 = dt.date(2020, 1, 1)
 
@@ -151,3 +152,14 @@ def test_long_rows_stay_in_their_stations_partition(spark):
     assert [(r.measure, r.value) for r in long.collect()] == [("pressure", 1.0), ("humidity", 2.0), ("temp", 3.0), ("rain", None)]
     summed = long.withColumn("total", F.sum("value").over(Window.partitionBy("station", "measure").orderBy("date")))
     assert summed._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
+def test_readings_reach_their_day_before_they_are_averaged(spark):
+    # Made-up readings, two on one day.
+    rows = [("S", day(0), 1.0, 1.0, 1.0, 1.0), ("S", day(0), 3.0, 1.0, 1.0, None), ("S", day(2), 4.0, 1.0, 1.0, 1.0)]
+    readings = spark.createDataFrame(rows, "station string, date date, pressure double, humidity double, temp double, rain double")
+    filled = filled_history(readings, day(0), day(2), "linear")
+    assert [r.pressure for r in filled.orderBy("date").collect()] == [2.0, 3.0, 4.0]
+    plan = filled._jdf.queryExecution().sparkPlan().toString()
+    scan = filled._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[-1].rpartition("Exchange")[2]
+    assert "Aggregate" in plan and "Aggregate" not in scan
