@@ -127,6 +127,26 @@ def test_gaps_are_filled_by_curve_and_neighbouring_departures(spark):
             assert filled[i] == pytest.approx(expected, rel=1e-7, abs=1e-7)
 
 
+def test_days_before_the_first_reading_and_odd_rows(spark):
+    # Invented rows: readings that begin late, the same ones after an empty day, a station without values and one without a code.
+    known = [(WINDOW_START + dt.timedelta(days=i), float(1000 + i % 3), None, 5.0 + i % 2, None) for i in (9, 10, 12, 13, 40)]
+    first = (WINDOW_START, None, None, None, None)
+    rows = [*[("late", *x) for x in known], *[("empty day", *x) for x in (first, *known)], ("none", *first), (None, *known[0])]
+    got = methods.fill_by_season(spark.createDataFrame(rows, DAILY), WINDOW_START, WINDOW_END).toPandas()
+    n = (WINDOW_END - WINDOW_START).days + 1
+    assert len(got) == 3 * 4 * n and set(got.station) == {"late", "empty day", "none"}
+    late, after, none = (got[got.station == s].sort_values(["measure", "date"]).value.to_numpy(float) for s in ("late", "empty day", "none"))
+    assert np.allclose(late, after, equal_nan=True) and np.isnan(none).all() and np.isnan(late).sum() == 2 * n
+
+
+def test_only_days_with_readings_are_sorted_to_fill_gaps(spark):
+    daily = spark.createDataFrame([("S", WINDOW_START, 1.0, 1.0, 1.0, 1.0)], DAILY)
+    plan = methods.fill_by_season(daily, WINDOW_START, WINDOW_END)._jdf.queryExecution().executedPlan().toString()
+    # Spark prints the last step first: days are added after the only sort.
+    assert plan.count(" Sort [") == 1 and plan.index("Generate explode(sequence") < plan.index(" Sort [")
+    assert "ObjectHashAggregate" not in plan
+
+
 def test_seasonal_filling_beats_the_straight_line(spark):
     # An invented year-long course with a gap of four months around its peak.
     n = (WINDOW_END - WINDOW_START).days + 1
