@@ -53,6 +53,16 @@ def test_methods_are_measured_on_observed_days(spark, data_root, name):
         assert got[key][1] == pytest.approx(error, rel=1e-6, abs=1e-6)
 
 
+def test_steps_of_the_comparison_share_one_shuffle_of_the_days(spark, scratch):
+    # Invented readings of one station, and some without a code, which are left out.
+    rows = [(s, WINDOW_END - dt.timedelta(days=i), 1000.0 + i % 5, None, 5.0, None) for s in ("S", None) for i in range(90)]
+    spark.createDataFrame(rows, DAILY).write.parquet(f"{scratch}/daily")
+    errors = methods.method_errors(spark.read.parquet(f"{scratch}/daily"))
+    assert {(r.station, r.measure, r.n_days) for r in errors.collect()} == {("S", "pressure", 61), ("S", "temp", 61)}
+    plan = errors._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+    assert plan.count("ReusedExchange") >= 2
+
+
 def test_each_series_is_forecast_by_its_best_method(spark, data_root):
     folder = f"{data_root}/sf0.001"
     errors = {}
